@@ -46,6 +46,29 @@ def number_rows(
     )
 
 
+def prefix_sum(df: DataFrame, order: list[Column], weight: str, name: str) -> DataFrame:
+    """Add ``name`` = sum of ``weight`` over all rows strictly before each row in ``order``.
+
+    Same layout as ``number_rows``: running sums inside each ordered partition
+    (a window per partition, never the whole table) plus a broadcast offset per
+    partition.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    ordered = df.orderBy(*order).withColumn("_mono", F.monotonically_increasing_id())
+    ordered = ordered.checkpoint(eager=True).withColumn("_part", F.shiftright(F.col("_mono"), 33))
+    before = Window.partitionBy("_part").orderBy("_mono").rowsBetween(Window.unboundedPreceding, -1)
+    totals = ordered.groupBy("_part").agg(F.sum(weight).alias("_w"))
+    offsets = totals.select(
+        "_part", (F.sum("_w").over(Window.orderBy("_part")) - F.col("_w")).alias("_offset")
+    )
+    return (
+        ordered.withColumn("_local", F.coalesce(F.sum(weight).over(before), F.lit(0)))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint"))
+        .drop("_mono", "_part", "_local", "_offset")
+    )
+
+
 def total_order(total_col: str, *keys: str) -> list[Column]:
     """Largest total first, then group keys ascending by code point with nulls last."""
     return [F.col(total_col).desc()] + [F.col(k).asc_nulls_last() for k in keys]
