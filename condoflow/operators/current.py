@@ -22,8 +22,10 @@ def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
 
 
 def _latest(df: DataFrame, key: str, order_col: str) -> Column:
+    """The row with the greatest ``order_col``; a row without one still counts (as the oldest)."""
     others = [c for c in df.columns if c != key]
-    return F.max_by(F.struct(*[F.col(c) for c in others]), F.col(order_col))
+    order = F.struct(F.col(order_col).isNotNull(), F.col(order_col))
+    return F.max_by(F.struct(*[F.col(c) for c in others]), order)
 
 
 def latest_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
