@@ -53,7 +53,7 @@ def check_max_length(tables: dict[str, DataFrame]) -> DataFrame:
     parts = []
     for ent in TABLE_ORDER:
         for col, limit in ent.max_length.items():
-            rows = current_rows(tables[ent.name], ent)
+            rows = current_rows(tables[ent.name].select(ent.key, col), ent)
             parts.append(
                 rows.select(
                     F.lit(ent.name).alias("tabela"),
@@ -100,7 +100,12 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     for ent in TABLE_ORDER:
         if not ent.parents:
             continue
-        rows = current_rows(tables[ent.name], ent)
+        src = tables[ent.name]
+        rows = (
+            current_rows(src.select(ent.key, *[fk for fk, _ in ent.parents], "recebido_em"), ent)
+            if ent.name == "transacoes"
+            else current_rows(src.select(ent.key, *[fk for fk, _ in ent.parents]), ent)
+        )
         for fk, parent_name in ent.parents:
             parent = ENTITIES[parent_name]
             parts.append(

@@ -38,8 +38,16 @@ def latest_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
     )
 
 
-def current_transactions(transacoes: DataFrame) -> DataFrame:
-    """The current version of every transaction (latest ``recebido_em``)."""
+def current_transactions(transacoes: DataFrame, *columns: str) -> DataFrame:
+    """The current version of every transaction (latest ``recebido_em``).
+
+    Name the ``columns`` a caller needs: only they (with the key and
+    ``recebido_em``) are read and carried through the shuffle.
+    """
+    if columns:
+        keep = [TRANSACOES.key, *[c for c in columns if c not in (TRANSACOES.key, "recebido_em")], "recebido_em"]
+        latest = latest_versions(transacoes.select(*keep), TRANSACOES.key, "recebido_em")
+        return latest.select(TRANSACOES.key, *[c for c in columns if c != TRANSACOES.key])
     return latest_versions(transacoes, TRANSACOES.key, "recebido_em")
 
 

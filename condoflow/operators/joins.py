@@ -17,9 +17,7 @@ from condoflow.operators.current import current_transactions, one_row_per_key
 
 def join_transaction_property(transacoes: DataFrame, imoveis: DataFrame) -> DataFrame:
     """Every current transaction with its property's tipo, condominio_id and valor."""
-    tx = current_transactions(transacoes).select(
-        "transacao_id", "imovel_id", "morador_id", "data_transacao", "valor_transacao"
-    )
+    tx = current_transactions(transacoes, "imovel_id", "morador_id", "data_transacao", "valor_transacao")
     props = one_row_per_key(imoveis.select("imovel_id", "tipo", "condominio_id", "valor"), "imovel_id")
     return tx.join(props, "imovel_id", "inner").select(
         "transacao_id",
@@ -40,9 +38,7 @@ def join_transaction_condominium(
 
     The resident's condominium plays no part.
     """
-    tx = current_transactions(transacoes).select(
-        "transacao_id", "imovel_id", "data_transacao", "valor_transacao"
-    )
+    tx = current_transactions(transacoes, "imovel_id", "data_transacao", "valor_transacao")
     props = one_row_per_key(imoveis.select("imovel_id", "condominio_id"), "imovel_id")
     condos = one_row_per_key(condominios.select("condominio_id", "nome"), "condominio_id")
     return (
@@ -54,9 +50,7 @@ def join_transaction_condominium(
 
 def join_transaction_resident(transacoes: DataFrame, moradores: DataFrame) -> DataFrame:
     """Every current transaction with its resident's nome, condominio_id and data_registro."""
-    tx = current_transactions(transacoes).select(
-        "transacao_id", "morador_id", "data_transacao", "valor_transacao"
-    )
+    tx = current_transactions(transacoes, "morador_id", "data_transacao", "valor_transacao")
     res = one_row_per_key(
         moradores.select("morador_id", "nome", "condominio_id", "data_registro"), "morador_id"
     )
@@ -75,9 +69,7 @@ def cross_condominium_transactions(
     transacoes: DataFrame, imoveis: DataFrame, moradores: DataFrame
 ) -> DataFrame:
     """Transactions whose property and resident belong to different condominiums."""
-    tx = current_transactions(transacoes).select(
-        "transacao_id", "imovel_id", "morador_id", "valor_transacao"
-    )
+    tx = current_transactions(transacoes, "imovel_id", "morador_id", "valor_transacao")
     props = one_row_per_key(imoveis.select("imovel_id", "condominio_id"), "imovel_id").withColumnRenamed(
         "condominio_id", "condominio_imovel"
     )

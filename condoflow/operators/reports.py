@@ -22,8 +22,11 @@ from condoflow.operators.ordering import total_order
 VL = "vl_transacoes"
 
 
-def _counted(transacoes: DataFrame) -> DataFrame:
-    return current_transactions(transacoes).where(F.col("valor_transacao").isNotNull())
+def _counted(transacoes: DataFrame, *columns: str) -> DataFrame:
+    """Current transactions with an amount, carrying only ``columns`` and the amount."""
+    return current_transactions(transacoes, *columns, "valor_transacao").where(
+        F.col("valor_transacao").isNotNull()
+    )
 
 
 def _sum_by(df: DataFrame, *keys: str, value: str = "valor_transacao") -> DataFrame:
@@ -38,7 +41,7 @@ def total_by_condominium(
     transacoes: DataFrame, imoveis: DataFrame, condominios: DataFrame
 ) -> DataFrame:
     """Total per condominium of the *property*, largest first (ties by condominio_id)."""
-    per_property = _sum_by(_counted(transacoes).select("imovel_id", "valor_transacao"), "imovel_id")
+    per_property = _sum_by(_counted(transacoes, "imovel_id"), "imovel_id")
     props = one_row_per_key(imoveis.select("imovel_id", "condominio_id"), "imovel_id")
     per_condo = (
         per_property.join(props, "imovel_id", "inner").groupBy("condominio_id").agg(F.sum("_s").alias("_s"))
@@ -52,7 +55,7 @@ def total_by_condominium(
 
 
 def _per_resident(transacoes: DataFrame, moradores: DataFrame) -> DataFrame:
-    per_resident = _sum_by(_counted(transacoes).select("morador_id", "valor_transacao"), "morador_id")
+    per_resident = _sum_by(_counted(transacoes, "morador_id"), "morador_id")
     res = one_row_per_key(moradores.select("morador_id", "nome"), "morador_id")
     return per_resident.join(res, "morador_id", "inner")
 
@@ -77,7 +80,7 @@ def total_by_resident_key(transacoes: DataFrame, moradores: DataFrame) -> DataFr
 
 
 def _per_property_type(transacoes: DataFrame, imoveis: DataFrame, *tx_keys: str) -> DataFrame:
-    counted = _counted(transacoes).select("imovel_id", *tx_keys, "valor_transacao")
+    counted = _counted(transacoes, "imovel_id", *tx_keys)
     per_property = _sum_by(counted, "imovel_id", *tx_keys)
     props = one_row_per_key(imoveis.select("imovel_id", "tipo"), "imovel_id")
     return per_property.join(props, "imovel_id", "inner")
