@@ -20,11 +20,12 @@ from condoflow.model import Entity
 from condoflow.operators.checks import trimmed_length
 from condoflow.sources.inbox import field_at, field_by_name, in_header
 
-_NO_REASONS = F.array().cast("array<string>")
+def _no_reasons() -> Column:
+    return F.array().cast("array<string>")
 
 
 def _reason_list(items: list[Column]) -> Column:
-    return F.array_compact(F.array(*items)) if items else _NO_REASONS
+    return F.array_compact(F.array(*items)) if items else _no_reasons()
 
 
 def raw_fields(ent: Entity, by: str = "name") -> dict[str, Column]:

@@ -75,7 +75,8 @@ QUARANTINE_SCHEMA = T.StructType(
 # at most this many; beyond it both sides are shuffled on the key.
 REF_BROADCAST_LIMIT = 2_000_000
 
-_EMPTY = F.array().cast("array<string>")
+def _empty() -> Column:
+    return F.array().cast("array<string>")
 
 
 def read_aux(wh: Warehouse, name: str, schema: T.StructType, exclude_load: str | None = None) -> DataFrame:
@@ -160,8 +161,8 @@ class InboxLoader:
         )
         files = files.withColumn(
             "_file_reasons",
-            F.when(repeated | unrouted, _EMPTY).otherwise(
-                F.array_sort(F.concat(F.coalesce(file_reason, _EMPTY), F.coalesce(missing, _EMPTY)))
+            F.when(repeated | unrouted, _empty()).otherwise(
+                F.array_sort(F.concat(F.coalesce(file_reason, _empty()), F.coalesce(missing, _empty())))
             ),
         ).withColumn(
             "_state",
@@ -194,7 +195,7 @@ class InboxLoader:
             parent = ENTITIES[parent_name]
             hi = f"_hi_{parent_name}"
             valid = self._valid_refs(records, fk, parent, load_id).withColumnRenamed("_ref", fk)
-            records = records.join(F.broadcast(files.select("arquivo", hi)), "arquivo", "left").join(
+            records = records.join(F.broadcast(files.select("_ord", hi)), "_ord", "left").join(
                 valid.withColumnRenamed("_stored", f"_stored_{fk}"), fk, "left"
             )
             issued_earlier = (F.col(fk) > F.lit(last[parent_name])) & (F.col(fk) <= F.col(hi))
@@ -209,10 +210,10 @@ class InboxLoader:
         """Give the files of ``ents`` their verdict from their records' reasons."""
         bad = reduce(
             lambda a, b: a.unionByName(b),
-            [records[e.name].where(F.size("motivos") > 0).select("arquivo").distinct() for e in ents],
+            [records[e.name].where(F.size("motivos") > 0).select("_ord").distinct() for e in ents],
         ).withColumn("_bad", F.lit(True))
         names = [e.name for e in ents]
-        files = files.join(F.broadcast(bad.distinct()), "arquivo", "left").withColumn(
+        files = files.join(F.broadcast(bad.distinct()), "_ord", "left").withColumn(
             "_state",
             F.when(
                 F.col("tabela").isin(names) & (F.col("_state") == "candidate"),
@@ -264,9 +265,9 @@ class InboxLoader:
         new_last = dict(last)
         for ent in LOAD_ORDER:
             accepted = files.where((F.col("tabela") == ent.name) & (F.col("_state") == "accepted")).select(
-                "arquivo", F.col(f"_start_{ent.name}").alias("_start")
+                "_ord", F.col(f"_start_{ent.name}").alias("_start")
             )
-            rows = records[ent.name].join(F.broadcast(accepted), "arquivo", "inner")
+            rows = records[ent.name].join(F.broadcast(accepted), "_ord", "inner")
             cols = [(F.col("_start") + F.col("linha") - 1).cast("bigint").alias(ent.key)]
             for c in ent.columns:
                 col = F.col(c)
@@ -289,12 +290,12 @@ class InboxLoader:
         )
         data_rows = [
             records[e.name]
-            .join(F.broadcast(rejected.select("arquivo")), "arquivo", "left_semi")
+            .join(F.broadcast(rejected.select("_ord")), "_ord", "left_semi")
             .select("arquivo", "chegada", F.lit(e.name).alias("tabela"), "linha", F.array_sort("motivos").alias("motivos"))
             for e in LOAD_ORDER
         ]
         unrouted = inbox.data_lines(rejected.where(F.col("tabela").isNull()), "arquivo", "chegada", "tabela").select(
-            "arquivo", "chegada", "tabela", "linha", _EMPTY.alias("motivos")
+            "arquivo", "chegada", "tabela", "linha", _empty().alias("motivos")
         )
         quarantine = reduce(lambda a, b: a.unionByName(b), [header_rows, *data_rows, unrouted])
         write_aux(wh, QUARANTINE, quarantine, load_id)
