@@ -35,6 +35,7 @@ from __future__ import annotations
 
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -71,10 +72,6 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
-# Refs of one batch are broadcast against a parent's stored keys when they are
-# at most this many; beyond it both sides are shuffled on the key.
-REF_BROADCAST_LIMIT = 2_000_000
-
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -170,64 +167,87 @@ class InboxLoader:
             .when(F.size("_file_reasons") > 0, F.lit("rejected"))
             .otherwise(F.lit("candidate")),
         )
-        return files.checkpoint(eager=True)
+        return files.persist(StorageLevel.MEMORY_AND_DISK)
 
     # ------------------------------------------------------------ records
 
-    def _records(self, files: DataFrame, ent: Entity) -> DataFrame:
+    def _records(self, files: DataFrame, ent: Entity, load_id: str) -> DataFrame:
+        """Conformed records of ``ent``'s files, each reference flagged if it is not stored."""
         own = files.where((F.col("tabela") == ent.name) & (F.col("_state") != "ignored"))
-        lines = inbox.data_lines(own, "arquivo", "chegada", "_ord")
-        return conform_records(lines, ent)
-
-    def _valid_refs(self, records: DataFrame, fk: str, parent: Entity, load_id: str) -> DataFrame:
-        """Distinct non-null refs of ``fk`` that name a stored parent row."""
-        refs = records.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_ref")).distinct()
-        stored = self.wh.read(parent.name, exclude_load=load_id).select(F.col(parent.key).alias("_ref"))
-        if refs.count() <= REF_BROADCAST_LIMIT:
-            refs = F.broadcast(refs)
-        return stored.join(refs, "_ref", "inner").distinct().withColumn("_stored", F.lit(True))
-
-    def _with_orphans(
-        self, records: DataFrame, ent: Entity, files: DataFrame, last: dict[str, int], load_id: str
-    ) -> DataFrame:
-        """Add ``orphan:C`` reasons using stored keys and keys issued to earlier files."""
+        records = conform_records(inbox.data_lines(own, "arquivo", "chegada", "_ord"), ent)
         for fk, parent_name in ent.parents:
             parent = ENTITIES[parent_name]
-            hi = f"_hi_{parent_name}"
-            valid = self._valid_refs(records, fk, parent, load_id).withColumnRenamed("_ref", fk)
-            records = records.join(F.broadcast(files.select("_ord", hi)), "_ord", "left").join(
-                valid.withColumnRenamed("_stored", f"_stored_{fk}"), fk, "left"
+            refs = records.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_ref")).distinct()
+            # Only the batch's own references meet the parent's keys; adaptive
+            # execution broadcasts whichever side it measures to be small.
+            stored = (
+                self.wh.read(parent.name, exclude_load=load_id)
+                .select(F.col(parent.key).alias("_ref"))
+                .join(refs, "_ref", "left_semi")
+                .distinct()
+                .select(F.col("_ref").alias(fk), F.lit(True).alias(f"_stored_{fk}"))
             )
-            issued_earlier = (F.col(fk) > F.lit(last[parent_name])) & (F.col(fk) <= F.col(hi))
-            orphan = F.col(fk).isNotNull() & F.col(f"_stored_{fk}").isNull() & ~issued_earlier
-            records = records.withColumn(
-                "motivos",
-                F.when(orphan, F.concat("motivos", F.array(F.lit(f"orphan:{fk}")))).otherwise(F.col("motivos")),
-            ).drop(hi, f"_stored_{fk}")
-        return records
-
-    def _settle(self, files: DataFrame, records: dict[str, DataFrame], ents: list[Entity]) -> DataFrame:
-        """Give the files of ``ents`` their verdict from their records' reasons."""
-        bad = reduce(
-            lambda a, b: a.unionByName(b),
-            [records[e.name].where(F.size("motivos") > 0).select("_ord").distinct() for e in ents],
-        ).withColumn("_bad", F.lit(True))
-        names = [e.name for e in ents]
-        files = files.join(F.broadcast(bad.distinct()), "_ord", "left").withColumn(
-            "_state",
-            F.when(
-                F.col("tabela").isin(names) & (F.col("_state") == "candidate"),
-                F.when(F.col("_bad").isNotNull(), F.lit("rejected")).otherwise(F.lit("accepted")),
-            ).otherwise(F.col("_state")),
-        ).drop("_bad")
+            records = records.join(stored, fk, "left").withColumn(
+                f"_open_{fk}", F.when(F.col(fk).isNotNull() & F.col(f"_stored_{fk}").isNull(), F.col(fk))
+            ).drop(f"_stored_{fk}")
+        return records.persist(StorageLevel.MEMORY_AND_DISK)
+
+    @staticmethod
+    def _file_summary(records: DataFrame, ent: Entity) -> DataFrame:
+        """Per file: any record reason, and the range of references not already stored."""
+        aggs = [F.max(F.size("motivos") > 0).alias("_bad")]
+        for fk, _ in ent.parents:
+            aggs += [F.min(f"_open_{fk}").alias(f"_lo_{fk}"), F.max(f"_open_{fk}").alias(f"_top_{fk}")]
+        return records.groupBy("_ord").agg(*aggs)
+
+    def _has_load(self, name: str, load_id: str) -> bool:
+        """Whether an earlier run of this load stored rows in ``name``."""
+        from condoflow.plans.warehouse import _hadoop_exists
+
+        return _hadoop_exists(self.wh.spark, f"{self.wh.path(name)}/{LOAD_ID}={load_id}")
+
+    # ------------------------------------------------------------ verdicts
+
+    @staticmethod
+    def _settle(files: DataFrame, last: dict[str, int]) -> DataFrame:
+        """Verdict and first key of every file, level by level, on the per-file table.
+
+        A reference not already stored is valid when it falls in the key range
+        issued to earlier accepted parent files: (last key, last key issued
+        before this file].  Checking a file's smallest and largest open
+        reference against that range settles all of its records at once.
+        """
+
+        def accepted(name: str) -> Column:
+            return (F.col("tabela") == name) & (F.col("_verdict") == "accepted")
+
+        def issued_before(name: str) -> Column:
+            return F.lit(last[name]) + _sum_before(accepted(name), F.col("registros"))
+
+        def refs_ok(fk: str, parent: str) -> Column:
+            lo, top = F.col(f"_lo_{fk}"), F.col(f"_top_{fk}")
+            return lo.isNull() | ((lo > F.lit(last[parent])) & (top <= F.col(f"_hi_{parent}")))
+
+        candidate = F.col("_state") == "candidate"
+        clean = candidate & ~F.coalesce(F.col("_bad"), F.lit(False))
+        files = files.withColumn("_verdict", F.when(candidate, F.lit("pending")).otherwise(F.col("_state")))
+        levels = [[CONDOMINIOS], [IMOVEIS, MORADORES], [TRANSACOES]]
+        for level in levels:
+            for ent in level:
+                ok = clean & (F.col("tabela") == ent.name)
+                for fk, parent in ent.parents:
+                    ok = ok & refs_ok(fk, parent)
+                files = files.withColumn(
+                    "_verdict",
+                    F.when((F.col("tabela") == ent.name) & candidate,
+                           F.when(ok, F.lit("accepted")).otherwise(F.lit("rejected"))).otherwise(F.col("_verdict")),
+                )
+            for ent in level:
+                files = files.withColumn(f"_hi_{ent.name}", issued_before(ent.name))
+        for ent in LOAD_ORDER:
+            files = files.withColumn(f"_start_{ent.name}", issued_before(ent.name))
         return files
 
-    def _issued_before(self, files: DataFrame, ent: Entity, last: dict[str, int]) -> DataFrame:
-        accepted = (F.col("tabela") == ent.name) & (F.col("_state") == "accepted")
-        return files.withColumn(
-            f"_hi_{ent.name}", F.lit(last[ent.name]) + _sum_before(accepted, F.col("registros"))
-        ).checkpoint(eager=True)
-
     # ------------------------------------------------------------ batch
 
     def process(self, batch: DataFrame, load_id: str) -> None:
@@ -235,40 +255,52 @@ class InboxLoader:
         last = wh.last_issued_all(exclude_load=load_id)
         files = self._files(batch, load_id)
 
-        records: dict[str, DataFrame] = {}
-        # Level 0: condominiums depend on nothing.
-        records[CONDOMINIOS.name] = self._records(files, CONDOMINIOS)
-        files = self._issued_before(self._settle(files, records, [CONDOMINIOS]), CONDOMINIOS, last)
-        # Level 1: properties and residents reference condominiums.
-        records[CONDOMINIOS.name] = records[CONDOMINIOS.name].checkpoint(eager=True)
-        for ent in (IMOVEIS, MORADORES):
-            records[ent.name] = self._with_orphans(
-                self._records(files, ent), ent, files, last, load_id
-            ).checkpoint(eager=True)
-        files = self._settle(files, records, [IMOVEIS, MORADORES])
-        files = self._issued_before(files, IMOVEIS, last)
-        files = self._issued_before(files, MORADORES, last)
-        # Level 2: transactions reference properties and residents.
-        records[TRANSACOES.name] = self._with_orphans(
-            self._records(files, TRANSACOES), TRANSACOES, files, last, load_id
-        ).checkpoint(eager=True)
-        files = self._settle(files, records, [TRANSACOES])
-        for ent in LOAD_ORDER:
-            files = files.withColumn(
-                f"_start_{ent.name}",
-                F.lit(last[ent.name])
-                + _sum_before((F.col("tabela") == ent.name) & (F.col("_state") == "accepted"), F.col("registros")),
-            )
-        files = files.checkpoint(eager=True)
+        records = {ent.name: self._records(files, ent, load_id) for ent in LOAD_ORDER}
+        summary = reduce(
+            lambda a, b: a.unionByName(b, allowMissingColumns=True),
+            [self._file_summary(records[e.name], e) for e in LOAD_ORDER],
+        )
+        files = self._settle(files.join(summary, "_ord", "left"), last)
+        files = files.persist(StorageLevel.MEMORY_AND_DISK)
+        info = files.select(
+            "_ord", "_verdict",
+            *[f"_hi_{e.name}" for e in LOAD_ORDER if e.name != TRANSACOES.name],
+            *[f"_start_{e.name}" for e in LOAD_ORDER],
+        )
 
-        # Appended rows, parents first.
-        new_last = dict(last)
+        # Orphan reasons of every record, now that the issued ranges are known.
         for ent in LOAD_ORDER:
-            accepted = files.where((F.col("tabela") == ent.name) & (F.col("_state") == "accepted")).select(
-                "_ord", F.col(f"_start_{ent.name}").alias("_start")
-            )
-            rows = records[ent.name].join(F.broadcast(accepted), "_ord", "inner")
-            cols = [(F.col("_start") + F.col("linha") - 1).cast("bigint").alias(ent.key)]
+            rec = records[ent.name].join(F.broadcast(info), "_ord", "inner")
+            for fk, parent in ent.parents:
+                open_ref = F.col(f"_open_{fk}")
+                in_range = (open_ref > F.lit(last[parent])) & (open_ref <= F.col(f"_hi_{parent}"))
+                rec = rec.withColumn(
+                    "motivos",
+                    F.when(open_ref.isNotNull() & ~in_range, F.concat("motivos", F.array(F.lit(f"orphan:{fk}"))))
+                    .otherwise(F.col("motivos")),
+                )
+            records[ent.name] = rec.withColumn("motivos", F.array_sort("motivos"))
+
+        # Per-entity accepted counts and rejected files, from the small file table.
+        totals = files.agg(
+            *[
+                F.coalesce(
+                    F.sum(F.when((F.col("tabela") == e.name) & (F.col("_verdict") == "accepted"), F.col("registros"))),
+                    F.lit(0),
+                ).alias(e.name)
+                for e in LOAD_ORDER
+            ],
+            F.count_if(F.col("_verdict") == "accepted").alias("_accepted_files"),
+            F.count_if(F.col("_verdict") == "rejected").alias("_rejected_files"),
+        ).first()
+
+        # Appended rows, parents first.  A replay reaches the same verdicts, so
+        # skipping a table with nothing accepted is replay-safe too.
+        for ent in LOAD_ORDER:
+            if totals[ent.name] == 0 and not self._has_load(ent.name, load_id):
+                continue
+            rows = records[ent.name].where(F.col("_verdict") == "accepted")
+            cols = [(F.col(f"_start_{ent.name}") + F.col("linha") - 1).cast("bigint").alias(ent.key)]
             for c in ent.columns:
                 col = F.col(c)
                 if c in ent.max_length:
@@ -278,33 +310,31 @@ class InboxLoader:
                 cols += [F.col("arquivo").alias("arquivo"), F.col("chegada").alias("recebido_em")]
             cols += [F.col("arquivo").alias("_arquivo"), F.col("linha").alias("_linha")]
             wh.write_load(ent.name, rows.select(*cols), load_id)
-            n = files.where((F.col("tabela") == ent.name) & (F.col("_state") == "accepted")).agg(
-                F.coalesce(F.sum("registros"), F.lit(0))
-            ).first()[0]
-            new_last[ent.name] = last[ent.name] + int(n)
 
         # Quarantined files: every line with its reasons, the header as line 1.
-        rejected = files.where(F.col("_state") == "rejected")
-        header_rows = rejected.select(
-            "arquivo", "chegada", "tabela", F.lit(1).cast("int").alias("linha"), F.col("_file_reasons").alias("motivos")
-        )
-        data_rows = [
-            records[e.name]
-            .join(F.broadcast(rejected.select("_ord")), "_ord", "left_semi")
-            .select("arquivo", "chegada", F.lit(e.name).alias("tabela"), "linha", F.array_sort("motivos").alias("motivos"))
-            for e in LOAD_ORDER
-        ]
-        unrouted = inbox.data_lines(rejected.where(F.col("tabela").isNull()), "arquivo", "chegada", "tabela").select(
-            "arquivo", "chegada", "tabela", "linha", _empty().alias("motivos")
-        )
-        quarantine = reduce(lambda a, b: a.unionByName(b), [header_rows, *data_rows, unrouted])
-        write_aux(wh, QUARANTINE, quarantine, load_id)
-
-        wh.record_many(new_last, load_id)
+        if totals["_rejected_files"] > 0:
+            rejected = files.where(F.col("_verdict") == "rejected")
+            header_rows = rejected.select(
+                "arquivo", "chegada", "tabela", F.lit(1).cast("int").alias("linha"),
+                F.col("_file_reasons").alias("motivos"),
+            )
+            data_rows = [
+                records[e.name]
+                .where(F.col("_verdict") == "rejected")
+                .select("arquivo", "chegada", F.lit(e.name).alias("tabela"), "linha", "motivos")
+                for e in LOAD_ORDER
+            ]
+            unrouted = inbox.data_lines(
+                rejected.where(F.col("tabela").isNull()), "arquivo", "chegada", "tabela"
+            ).select("arquivo", "chegada", "tabela", "linha", _empty().alias("motivos"))
+            quarantine = reduce(lambda a, b: a.unionByName(b), [header_rows, *data_rows, unrouted])
+            write_aux(wh, QUARANTINE, quarantine, load_id)
+
+        wh.record_many({e.name: last[e.name] + int(totals[e.name]) for e in LOAD_ORDER}, load_id)
 
         status = (
-            F.when(F.col("_state") == "accepted", F.lit("loaded"))
-            .when(F.col("_state") == "rejected", F.lit("quarantined"))
+            F.when(F.col("_verdict") == "accepted", F.lit("loaded"))
+            .when(F.col("_verdict") == "rejected", F.lit("quarantined"))
             .otherwise(F.lit("ignored"))
         )
         audit = files.select(
@@ -313,7 +343,10 @@ class InboxLoader:
             "tabela",
             status.alias("status"),
             F.col("registros").cast("int").alias("registros"),
-            F.when(F.col("_state") == "accepted", F.col("registros")).otherwise(F.lit(0)).cast("int").alias("carregados"),
+            F.when(F.col("_verdict") == "accepted", F.col("registros")).otherwise(F.lit(0)).cast("int").alias("carregados"),
         )
         write_aux(wh, AUDIT, audit, load_id)
-        self.batches.append({"load_id": load_id, "files": files.count()})
+        self.batches.append({"load_id": load_id, "accepted_files": totals["_accepted_files"]})
+        for df in records.values():
+            df.unpersist()
+        files.unpersist()
