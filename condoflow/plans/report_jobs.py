@@ -9,6 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from condoflow.operators import current, joins, ordering, reports
+from condoflow.session import new_run_dir
 from condoflow.sources.extracts import read_extract
 
 
@@ -89,5 +90,8 @@ def preview_top_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return ordering.preview_top_rows(total_by_resident(spark, base_dir), "nome", 20)
 
 
-def latest_transaction_versions(spark: SparkSession, base_dir: str) -> DataFrame:
-    return current.latest_transaction_versions(_t(spark, base_dir, "transacoes"))
+def latest_transaction_versions(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Current transactions with version and delivery counts, written as a table and read back."""
+    out_dir = out_dir or new_run_dir(spark, "current-transactions")
+    current.latest_transaction_versions(_t(spark, base_dir, "transacoes")).write.mode("overwrite").parquet(out_dir)
+    return spark.read.parquet(out_dir)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from condoflow.functions.fields import blank_to_null
+from condoflow.functions.lineage import decoded_file_name
 from condoflow.model import TABLE_ORDER, Entity
 
 INBOX_SCHEMA = T.StructType(
@@ -48,15 +49,24 @@ def read_inbox_table(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("arquivo", "chegada", "conteudo")
 
 
-def inbox_folder_stream(spark: SparkSession, folder: str, max_files_per_trigger: int) -> DataFrame:
-    """Watch ``folder`` for CSV deliveries; one row per new file."""
+def inbox_folder_stream(
+    spark: SparkSession, folder: str, max_files_per_trigger: int, archive_dir: str | None = None
+) -> DataFrame:
+    """Watch ``folder`` for CSV deliveries; one row per new file.
+
+    With ``archive_dir``, files the stream has committed are moved there by
+    the file source itself (``cleanSource=archive``), so the inbox only holds
+    what is still to be read; the load audit stays the record of each file.
+    """
+    reader = spark.readStream.format("text").option("wholetext", True).option(
+        "maxFilesPerTrigger", max_files_per_trigger
+    )
+    if archive_dir:
+        reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return (
-        spark.readStream.format("text")
-        .option("wholetext", True)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .load(folder)
+        reader.load(folder)
         .select(
-            F.col("_metadata.file_name").alias("arquivo"),
+            decoded_file_name().alias("arquivo"),
             F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("chegada"),
             F.col("value").alias("conteudo"),
         )
