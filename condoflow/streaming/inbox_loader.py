@@ -33,6 +33,7 @@ Records are never gathered in one place.
 
 from __future__ import annotations
 
+import logging
 from functools import reduce
 
 from pyspark import StorageLevel
@@ -46,6 +47,8 @@ from condoflow.operators.conform import conform_records
 from condoflow.plans.warehouse import LOAD_ID, Warehouse
 from condoflow.sources import inbox
 
+_log = logging.getLogger(__name__)
+
 AUDIT = "_audit"
 QUARANTINE = "_quarantine"
 
@@ -128,7 +131,11 @@ class InboxLoader:
         return f"{self.stream_id}-{batch_id:012d}"
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
-        self.process(batch_df, self.load_id(batch_id))
+        try:
+            self.process(batch_df, self.load_id(batch_id))
+        except Exception:
+            _log.exception("inbox batch %s failed", batch_id)
+            raise
 
     # ------------------------------------------------------------ files
 
