@@ -36,7 +36,6 @@ from __future__ import annotations
 import logging
 from functools import reduce
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -174,7 +173,7 @@ class InboxLoader:
             .when(F.size("_file_reasons") > 0, F.lit("rejected"))
             .otherwise(F.lit("candidate")),
         )
-        return files.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stage(files.drop("conteudo"), load_id, "files")
 
     # ------------------------------------------------------------ records
 
@@ -197,7 +196,7 @@ class InboxLoader:
             records = records.join(stored, fk, "left").withColumn(
                 f"_open_{fk}", F.when(F.col(fk).isNotNull() & F.col(f"_stored_{fk}").isNull(), F.col(fk))
             ).drop(f"_stored_{fk}")
-        return records.persist(StorageLevel.MEMORY_AND_DISK)
+        return self._stage(records, load_id, f"records_{ent.name}")
 
     @staticmethod
     def _file_summary(records: DataFrame, ent: Entity) -> DataFrame:
@@ -207,6 +206,27 @@ class InboxLoader:
             aggs += [F.min(f"_open_{fk}").alias(f"_lo_{fk}"), F.max(f"_open_{fk}").alias(f"_top_{fk}")]
         return records.groupBy("_ord").agg(*aggs)
 
+    def _work_dir(self, load_id: str) -> str:
+        return f"{self.wh.path('_work')}/{load_id}"
+
+    def _stage(self, df: DataFrame, load_id: str, name: str) -> DataFrame:
+        """Write a per-batch intermediate and read it back.
+
+        The written copy cuts the lineage (a lost executor does not replay
+        the batch's parsing) and, unlike a cached plan, is not re-evaluated
+        when the batch later writes to the tables it was computed from.
+        """
+        path = f"{self._work_dir(load_id)}/{name}"
+        df.write.mode("overwrite").parquet(path)
+        return self.wh.spark.read.parquet(path)
+
+    def _drop_work(self, load_id: str) -> None:
+        """Remove this batch's own intermediates."""
+        spark = self.wh.spark
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self._work_dir(load_id))
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def _has_load(self, name: str, load_id: str) -> bool:
         """Whether an earlier run of this load stored rows in ``name``."""
         from condoflow.plans.warehouse import _hadoop_exists
@@ -267,8 +287,7 @@ class InboxLoader:
             lambda a, b: a.unionByName(b, allowMissingColumns=True),
             [self._file_summary(records[e.name], e) for e in LOAD_ORDER],
         )
-        files = self._settle(files.join(summary, "_ord", "left"), last)
-        files = files.persist(StorageLevel.MEMORY_AND_DISK)
+        files = self._stage(self._settle(files.join(summary, "_ord", "left"), last), load_id, "settled")
         info = files.select(
             "_ord", "_verdict",
             *[f"_hi_{e.name}" for e in LOAD_ORDER if e.name != TRANSACOES.name],
@@ -354,6 +373,4 @@ class InboxLoader:
         )
         write_aux(wh, AUDIT, audit, load_id)
         self.batches.append({"load_id": load_id, "accepted_files": totals["_accepted_files"]})
-        for df in records.values():
-            df.unpersist()
-        files.unpersist()
+        self._drop_work(load_id)
