@@ -1,4 +1,4 @@
-"""Reference SQL for queries whose result plain SQL can state.
+"""Plain-SQL statements of what the jobs compute, where SQL can state it.
 
 Each ``<query>.sql`` file computes over views named like the tables
 (``condominios``, ``imoveis``, ``moradores``, ``transacoes``, ``arquivos_csv``)
@@ -11,7 +11,7 @@ from __future__ import annotations
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
+def expected_sql(name: str) -> str:
     return resources.files(__name__).joinpath(f"{name}.sql").read_text(encoding="utf-8")
 
 

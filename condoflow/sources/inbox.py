@@ -110,11 +110,15 @@ def route_by_header(header: Column) -> Column:
 
 
 def first_arrivals(files: DataFrame) -> DataFrame:
-    """Keep the first row of each file name, by arrival time (then content order)."""
-    latest = F.min_by(F.struct("chegada", "conteudo"), F.struct("chegada", "conteudo"))
-    return files.groupBy("arquivo").agg(latest.alias("_f")).select(
-        "arquivo", F.col("_f.chegada").alias("chegada"), F.col("_f.conteudo").alias("conteudo")
-    )
+    """Keep the first row of each file name, by arrival time.
+
+    The earliest arrival per name is a fixed-width aggregate (one small row
+    per name); the register then keeps its matching rows by a semi-join, so
+    file contents are never sorted or shuffled by the aggregation.  Rows that
+    share a name and an arrival time are copies of each other.
+    """
+    first = files.groupBy("arquivo").agg(F.min("chegada").alias("chegada"))
+    return files.select("arquivo", "chegada", "conteudo").join(first, ["arquivo", "chegada"], "left_semi")
 
 
 # ---------------------------------------------------------------- lines and fields

@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import inbox_reference as R
+import inbox_model as R
 from condoflow.model import CONDOMINIOS, MORADORES, TRANSACOES
 from condoflow.operators import files
 from helpers import INBOX_SCHEMA, norm, ts
@@ -23,7 +23,7 @@ def _first_arrivals(register):
 
 
 @pytest.mark.parametrize("folder", ["odd", "sf0.01"])
-def test_conform_schema_matches_reference(spark, data_dir, folder):
+def test_conform_schema_matches_model(spark, data_dir, folder):
     register = _register(data_dir, folder)
     got = files.conform_schema(spark.read.parquet(f"{data_dir}/{folder}/arquivos_csv.parquet"), TRANSACOES)
     got_rows = sorted(tuple(norm(x) for x in r) for r in got.collect())

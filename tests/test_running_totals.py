@@ -6,6 +6,7 @@ from helpers import CO_SCHEMA, IM_SCHEMA, TX_SCHEMA, d, m, ts
 
 
 def test_stream_totals_equal_batch_totals(spark, scratch):
+    # Made-up deliveries arriving in three micro-batches.
     co = spark.createDataFrame([(1, "Sol", "A"), (2, "Sol", "B")], CO_SCHEMA)
     im = spark.createDataFrame([(10, "Casa", 1, m("1")), (11, "Apto", 2, m("1")), (12, "Apto", None, m("1"))], IM_SCHEMA)
     batches = [

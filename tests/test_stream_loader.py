@@ -4,7 +4,7 @@ import duckdb
 import pytest
 from pyspark.sql import functions as F
 
-import inbox_reference as R
+import inbox_model as R
 from condoflow.model import TABLE_ORDER
 from condoflow.operators.current import current_rows
 from condoflow.plans.warehouse import Warehouse

@@ -10,6 +10,7 @@ ALL = ["condominios", "imoveis", "moradores", "transacoes"]
 
 @pytest.fixture()
 def wh(spark, scratch):
+    # Made-up rows for the four tables.
     w = Warehouse(spark, scratch + "/wh")
     w.seed({
         "condominios": spark.createDataFrame([(1, "Sol", "Rua A"), (4, "Lua", None)], CO_SCHEMA),
