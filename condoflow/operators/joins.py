@@ -82,3 +82,26 @@ def cross_condominium_transactions(
         .where(F.col("condominio_imovel") != F.col("condominio_morador"))
         .select("transacao_id", "condominio_imovel", "condominio_morador", "valor_transacao")
     )
+
+
+def transactions_before_registration(transacoes: DataFrame, moradores: DataFrame) -> DataFrame:
+    """Current transactions dated before their resident's registration, with the gap in days.
+
+    The rules allow such rows (a resident may be registered after buying), but
+    they are worth a look: a wrong registration date shifts every per-resident
+    view.
+    """
+    tx = current_transactions(transacoes, "morador_id", "data_transacao", "valor_transacao")
+    res = one_row_per_key(moradores.select("morador_id", "data_registro"), "morador_id")
+    return (
+        tx.join(res, "morador_id", "inner")
+        .where(F.col("data_transacao") < F.col("data_registro"))
+        .select(
+            "transacao_id",
+            "morador_id",
+            "data_transacao",
+            "data_registro",
+            F.datediff("data_registro", "data_transacao").alias("dias_antes"),
+            "valor_transacao",
+        )
+    )

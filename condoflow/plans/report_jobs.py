@@ -37,6 +37,10 @@ def cross_condominium_transactions(spark: SparkSession, base_dir: str) -> DataFr
     )
 
 
+def transactions_before_registration(spark: SparkSession, base_dir: str) -> DataFrame:
+    return joins.transactions_before_registration(_t(spark, base_dir, "transacoes"), _t(spark, base_dir, "moradores"))
+
+
 def total_by_condominium(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.total_by_condominium(
         _t(spark, base_dir, "transacoes"), _t(spark, base_dir, "imoveis"), _t(spark, base_dir, "condominios")
