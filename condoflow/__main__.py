@@ -16,6 +16,8 @@ from __future__ import annotations
 import argparse
 import sys
 
+from pyspark.sql import SparkSession
+
 from condoflow.model import TABLE_ORDER
 from condoflow.operators.ordering import preview_top_rows
 from condoflow.plans import ingest, publish
@@ -49,6 +51,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--master", help="Spark master (default: from the environment)")
     args = parser.parse_args(argv)
 
+    existing = SparkSession.getActiveSession()
     spark = build_session("condoflow", args.master)
     wh = Warehouse(spark, args.warehouse)
 
@@ -86,7 +89,8 @@ def main(argv: list[str] | None = None) -> int:
             source, loader, args.checkpoint, available_now=args.once, processing_time=None if args.once else "30 seconds"
         )
         query.awaitTermination()
-    spark.stop()
+    if existing is None:
+        spark.stop()
     return 0
 
 
