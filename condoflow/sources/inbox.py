@@ -156,13 +156,21 @@ def split_fields(line: Column) -> Column:
     return F.transform(F.split(line, _FIELD_SEPARATOR, -1), unquote)
 
 
-def data_lines(files_with_lines: DataFrame, *keep: str) -> DataFrame:
-    """One row per data line: ``linha`` (header = 1) and ``fields``."""
+def data_lines(files_with_lines: DataFrame, *keep: str, spread: int | None = None) -> DataFrame:
+    """One row per data line: ``linha`` (header = 1) and ``fields``.
+
+    A file is one row, so its lines are exploded by one task.  With
+    ``spread``, exploded lines are dealt round-robin over that many partitions
+    before they are split and converted, so one very large delivery does not
+    leave its parsing to a single task.
+    """
     exploded = files_with_lines.select(
         *keep,
         "header",
         F.posexplode(F.slice("_lines", 2, F.greatest(F.size("_lines") - 1, F.lit(0)))).alias("_pos", "_line"),
     )
+    if spread:
+        exploded = exploded.repartition(spread)
     return exploded.select(
         *keep,
         "header",

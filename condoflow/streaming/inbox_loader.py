@@ -180,7 +180,8 @@ class InboxLoader:
     def _records(self, files: DataFrame, ent: Entity, load_id: str) -> DataFrame:
         """Conformed records of ``ent``'s files, each reference flagged if it is not stored."""
         own = files.where((F.col("tabela") == ent.name) & (F.col("_state") != "ignored"))
-        records = conform_records(inbox.data_lines(own, "arquivo", "chegada", "_ord"), ent)
+        spread = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        records = conform_records(inbox.data_lines(own, "arquivo", "chegada", "_ord", spread=spread), ent)
         for fk, parent_name in ent.parents:
             parent = ENTITIES[parent_name]
             refs = records.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_ref")).distinct()
