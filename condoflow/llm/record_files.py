@@ -27,6 +27,11 @@ def record_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select("path", "length").filter("length > 0")
 
 
+def one_each(rows: DataFrame) -> DataFrame:
+    """A task for every row.  Rows that name parts of files are small but take long to work on."""
+    return rows.repartition(max(rows.count(), 1))
+
+
 def open_file(path: str) -> io.BufferedReader:
     """Open a file by its URI (a shared folder, HDFS or an object store) for reading at any place."""
     if path.startswith("file:"):

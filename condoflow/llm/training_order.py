@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from condoflow.llm.byte_pairs import encode, load_encoding
-from condoflow.llm.record_files import open_file, record_files, write_records
+from condoflow.llm.record_files import one_each, open_file, record_files, write_records
 from condoflow.llm.texts import mix
 
 SEQUENCE_TOKENS = 2048
@@ -129,4 +129,4 @@ def read_training_order(spark: SparkSession, folder: str, first_slot: int = 0, s
                         yield pa.RecordBatch.from_arrays([*columns, pa.array(ids, pa.binary())], ["slot", "path", "position", "ids"])
 
     shards = shard_slots(spark, folder, size).filter(F.col("first_slot") + F.col("sequences") > first_slot)
-    return shards.repartition("path").mapInArrow(run, "slot long, path string, position long, ids binary")
+    return one_each(shards).mapInArrow(run, "slot long, path string, position long, ids binary")

@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from condoflow.llm.record_files import open_file, record_files, write_records
+from condoflow.llm.record_files import one_each, open_file, record_files, write_records
 from condoflow.llm.texts import settle
 
 #: Shorter payloads are stored again instead of referring to an equal one.
@@ -166,7 +166,7 @@ def read_warc(spark: SparkSession, folder: str, range_bytes: int = RANGE_BYTES)
                     if rows:
                         yield _batch(rows, names, kinds)
 
-    return ranges.repartition("path", "start").mapInArrow(run, RECORD)
+    return one_each(ranges).mapInArrow(run, RECORD)
 
 
 def _batch(rows: list[tuple], names: list[str], kinds: list[pa.DataType]) -> pa.RecordBatch:
