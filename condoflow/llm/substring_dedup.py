@@ -6,7 +6,8 @@ earlier text.  Sorting all suffixes of a corpus in one order is out of the quest
 so they are first dealt out by content.  Every window of the given length picks its
 smallest gram as its anchor.  Equal windows pick equal anchors, so only stretches of
 text with a common anchor have to be sorted together, and stretches that are equal as
-a whole are sorted once.
+a whole are sorted once.  Where a common passage still brings very many different
+stretches together, their windows are dealt out one by one, by a hash of all they hold.
 """
 
 from __future__ import annotations
@@ -25,6 +26,8 @@ MIN_BYTES = 400
 GRAM_PART = 3
 #: Bytes of text whose suffixes are sorted at a time; a single group may be larger.
 BLOCK_BYTES = 1 << 20
+#: Different stretches with one anchor that are still sorted in one task.
+GROUP_STRETCHES = 1000
 
 
 def stretches(docs: DataFrame, length: int, id_column: str) -> DataFrame:
@@ -150,7 +153,9 @@ def without_repeated_substrings(docs: DataFrame, length: int = MIN_BYTES, keep:
     copies = shared.filter("differ").groupBy("anchor", "content").agg(
         F.count("*").alias("copies"), F.min(place).alias("first"), F.first("windows").alias("windows")
     )
-    repeated = settle(_sorted_matches(docs, copies, length, keep, id_column), "repeated-stretches")
+    bodies = settle(_bodies(docs, settle(copies, "different-stretches"), length, id_column), "stretch-bodies")
+    repeated = _sorted_matches(bodies.filter("not crowded"), length, keep)
+    repeated = settle(repeated.union(_window_matches(bodies.filter("crowded"), length, keep)), "repeated-stretches")
     alike = shared.filter("not differ").withColumn("cuts", F.array(_whole(length)))
     partly = shared.filter("differ").drop("first").join(repeated, ["anchor", "content"])
     other = place != F.col("first")
@@ -174,15 +179,23 @@ def _whole(length: int) -> Column:
     return F.struct(F.lit(0).alias("begin"), (F.col("windows") - 1 + length).alias("end"))
 
 
-def _sorted_matches(docs: DataFrame, copies: DataFrame, length: int, keep: str, id_column: str) -> DataFrame:
-    """Cuts in the first copy of every stretch whose anchor also lies in other stretches."""
-    wanted = F.struct("anchor", "content", "copies", F.col("first.start").alias("start"), "windows")
+def _bodies(docs: DataFrame, copies: DataFrame, length: int, id_column: str) -> DataFrame:
+    """The bytes of the first copy of each stretch, and whether its anchor has too many for one task."""
+    crowds = copies.groupBy("anchor").agg(F.count("*").alias("n")).filter(F.col("n") > GROUP_STRETCHES)
+    copies = copies.join(crowds.select("anchor", F.lit(True).alias("crowded")), "anchor", "left")
+    crowded = F.coalesce("crowded", F.lit(False)).alias("crowded")
+    wanted = F.struct("anchor", "content", "copies", F.col("first.start").alias("start"), "windows", crowded)
     wanted = copies.groupBy("first.id", "first.text_hash").agg(F.collect_list(wanted).alias("wanted"))
     texts = docs.select(F.col(id_column).alias("own_id"), F.xxhash64("text").alias("own_hash"), F.col("text").cast("binary").alias("text"))
     same = F.col("own_id").eqNullSafe(F.col("id")) & (F.col("own_hash") == F.col("text_hash"))
     found = texts.join(wanted, same).select("id", "text_hash", "text", F.explode("wanted").alias("own"))
     body = F.substring(F.col("text"), F.col("own.start") + 1, F.col("own.windows") - 1 + length)
-    found = found.select("own.anchor", "id", "text_hash", "own.start", "own.content", "own.copies", body.alias("body"))
+    found = found.select("own.crowded", "own.anchor", "id", "text_hash", "own.start", "own.content", "own.copies", body.alias("body"))
+    return found.dropDuplicates(["anchor", "content"])
+
+
+def _sorted_matches(bodies: DataFrame, length: int, keep: str) -> DataFrame:
+    """Cuts in every stretch, found by sorting the suffixes of all that share an anchor."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_groups(batches):
@@ -193,10 +206,45 @@ def _sorted_matches(docs: DataFrame, copies: DataFrame, length: int, keep: str,
             yield from table.drop_columns(["body"]).append_column("cuts", pa.array(cuts, kind)).to_batches()
 
     kind = pa.list_(pa.struct([("begin", pa.int32()), ("end", pa.int32())]))
-    rows = found.dropDuplicates(["anchor", "content"]).repartition("anchor").sortWithinPartitions("anchor", "id", "text_hash", "start")
+    rows = bodies.drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "id", "text_hash", "start")
     schema = rows.withColumn("body", F.lit(None).cast("array<struct<begin:int,end:int>>")).withColumnRenamed("body", "cuts").schema
-    found = rows.mapInArrow(run, schema)
-    return found.select("anchor", "content", "copies", F.struct("id", "text_hash", "start").alias("first"), "cuts").filter("copies > 1 or size(cuts) > 0")
+    return _matched(rows.mapInArrow(run, schema))
+
+
+def _matched(stretches: DataFrame) -> DataFrame:
+    first = F.struct("id", "text_hash", "start").alias("first")
+    return stretches.select("anchor", "content", "copies", first, "cuts").filter("copies > 1 or size(cuts) > 0")
+
+
+def _window_matches(bodies: DataFrame, length: int, keep: str) -> DataFrame:
+    """The same cuts, found by counting equal windows: a row for each, however many share an anchor."""
+
+    def run(batch: pa.RecordBatch) -> pa.RecordBatch:
+        data, offsets = buffer(batch.column(2))
+        counts = np.diff(offsets) - length + 1
+        own = np.repeat(np.arange(batch.num_rows), counts)
+        offset = np.arange(len(own)) - np.repeat(np.cumsum(counts) - counts, counts)
+        begin, hashes = offsets[own] + offset, SpanHashes(data)
+        halves = [hashes.of(a, b).view(np.int64) for a, b in ((begin, begin + length // 2), (begin + length // 2, begin + length))]
+        columns = [column.take(pa.array(own)) for column in batch.columns[:2]]
+        return pa.RecordBatch.from_arrays([*columns, *map(pa.array, [offset.astype(np.int32), *halves])], names)
+
+    names = ["place", "content", "offset", "head", "tail"]
+    place = F.struct("id", "text_hash", "start")
+    rows = bodies.select(place.alias("place"), "content", "body")
+    kind = rows.schema["place"].dataType.simpleString()
+    windows = settle(map_texts(rows, run, f"place {kind}, content long, offset int, head long, tail long", "body"), "crowded-windows")
+    own = F.struct("place.id", "place.text_hash", (F.col("place.start") + F.col("offset")).alias("start"))
+    repeated = windows.groupBy("head", "tail").agg(F.count("*").alias("n"), F.min(own).alias("earliest"))
+    repeated = settle(repeated.filter("n > 1"), "repeated-windows")
+    found = windows.join(repeated, ["head", "tail"])
+    if keep == "first":
+        found = found.filter(own != F.col("earliest"))
+    cut = F.struct(F.col("offset").alias("begin"), (F.col("offset") + length).alias("end"))
+    cuts = found.groupBy("place", "content").agg(F.collect_list(cut).alias("cuts")).withColumnRenamed("content", "own_content")
+    same = (F.col("content") == F.col("own_content")) & place.eqNullSafe(F.col("place"))
+    stretches = bodies.drop("body").join(cuts, same, "left")
+    return _matched(stretches.withColumn("cuts", F.coalesce("cuts", F.array().cast("array<struct<begin:int,end:int>>"))))
 
 
 def _whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
