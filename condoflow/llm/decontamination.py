@@ -122,7 +122,7 @@ class BenchmarkSearch:
             pairs.append(np.stack([words.text[places], items], axis=1))
         pairs = np.unique(np.concatenate(pairs), axis=0)
         cuts = np.searchsorted(pairs[:, 0], np.arange(1, len(column)))
-        return words, hit, np.split(pairs[:, 1], cuts)
+        return words, hit, np.split(pairs[:, 1], cuts)[: len(column)]
 
     def report(self, batch: pa.RecordBatch) -> pa.RecordBatch:
         words, hit, items = self.find(batch.column(batch.num_columns - 1))
