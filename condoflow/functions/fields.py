@@ -19,9 +19,9 @@ from pyspark.sql import functions as F
 
 from condoflow.model import MONEY
 
-KEY_PATTERN = r"^-?[0-9]+$"
-DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
-MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+KEY_PATTERN = r"^-?[0-9]+\z"
+DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
+MONEY_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # Rounding to cents only needs the first three decimals: cut there, then round half up.
 MONEY_PREFIX = r"^(-?[0-9]+(\.[0-9]{1,3})?)"
 MONEY_LIMIT = 10**13

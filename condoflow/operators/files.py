@@ -42,16 +42,19 @@ def conform_schema(arquivos: DataFrame, ent: Entity) -> DataFrame:
 
 
 def keep_address_tail(arquivos: DataFrame, with_spill_flag: bool = False) -> DataFrame:
-    """Condominium records with surplus fields joined back onto the header's last column.
+    """Condominium records with surplus fields joined back onto the address.
 
     An unquoted address containing commas is split by a CSV reader; rejoining
-    the surplus with single commas restores the text as written.
+    the surplus with single commas restores the text as written, wherever the header
+    has ``endereco``.  Without that column the surplus is dropped.
     """
     records = inbox.data_lines(files_of(arquivos, CONDOMINIOS), "arquivo")
-    n = F.size("header")
-    spilled = F.size("fields") > n
-    tail = F.array_join(F.slice("fields", n, F.size("fields") - n + 1), ",")
-    joined = F.when(spilled, F.concat(F.slice("fields", 1, n - 1), F.array(tail))).otherwise(F.col("fields"))
+    place = F.array_position("header", "endereco").cast("int")
+    surplus = F.size("fields") - F.size("header")
+    spilled = (surplus > 0) & (place > 0)
+    address = F.array_join(F.slice("fields", place, surplus + 1), ",")
+    after = F.slice("fields", place + surplus + 1, F.size("fields"))
+    joined = F.when(spilled, F.concat(F.slice("fields", 1, place - 1), F.array(address), after)).otherwise(F.col("fields"))
     out = records.withColumn("_spilled", spilled).withColumn("fields", joined)
     cols = [
         inbox.field_by_name(F.col("header"), F.col("fields"), c).alias(c) for c in CONDOMINIOS.columns

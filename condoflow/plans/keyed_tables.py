@@ -50,8 +50,13 @@ def _store(wh: Warehouse, name: str, new_table: DataFrame) -> DataFrame:
 
 
 def update_rows(wh: Warehouse, name: str, updates: DataFrame, columns: list[str]) -> DataFrame:
-    """Set ``columns`` on matching keys and store the table; returns the stored table."""
+    """Set ``columns`` on matching keys and store the table; returns the stored table.
+
+    A key supplied twice has no single new value, so it is refused before anything is written.
+    """
     ent = entity(name)
+    if not updates.dropna(subset=[ent.key]).groupBy(ent.key).count().filter("count > 1").isEmpty():
+        raise ValueError(f"updates of {name} name a {ent.key} more than once")
     table = wh.read(name)
     new = rows.update_rows(table, ent.key, updates, columns).drop(LOAD_ID)
     return _store(wh, name, new)

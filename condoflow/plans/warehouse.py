@@ -27,6 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from condoflow.session import work_root
 from condoflow.model import ENTITIES, Entity, dependants, entity
 
 LOAD_ID = "_load_id"
@@ -71,6 +72,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        work_root(spark, default=self.path("_checkpoints"))
 
     # ------------------------------------------------------------ paths and reads
 

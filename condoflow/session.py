@@ -2,11 +2,12 @@
 
 Intermediate tables, stream checkpoints and checkpointed DataFrames go under the
 folder the cluster names in ``spark.checkpoint.dir``.  Only when the setting is
-absent (a laptop or a test) is a private folder made and registered.
+absent does a job use a folder of its warehouse, or on a laptop a private one.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
@@ -15,16 +16,26 @@ from pyspark.sql import SparkSession
 _CONF = "spark.checkpoint.dir"
 
 
-def work_root(spark: SparkSession) -> str:
-    """The shared folder for checkpoints and written intermediate tables."""
-    root = spark.conf.get(_CONF, None)
-    if not root:
-        root = spark.sparkContext.getConf().get(_CONF, None)
+# The work folder of each running application that has no setting for it.
+_chosen: dict[str, str] = {}
+
+
+def work_root(spark: SparkSession, default: str | None = None) -> str:
+    """The shared folder for checkpoints and written intermediate tables.
+
+    Without the setting it is ``default``, the first one given, such as a folder of the
+    warehouse.  A private folder is made only for a local master: on a cluster the
+    executors would each write to a disk of their own.
+    """
+    context = spark.sparkContext
+    root = spark.conf.get(_CONF, None) or context.getConf().get(_CONF, None) or _chosen.get(context.applicationId) or default
     if not root:
+        if not re.match(r"local(\[|$)", context.master):
+            raise RuntimeError(f"set {_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="condoflow-")
-        spark.conf.set(_CONF, root)
-    if spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(root.rstrip("/") + "/checkpoints")
+    _chosen.setdefault(context.applicationId, root)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(root.rstrip("/") + "/checkpoints")
     return root.rstrip("/")
 
 

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from condoflow.functions.fields import blank_to_null
 from condoflow.functions.lineage import decoded_file_name
-from condoflow.model import TABLE_ORDER, Entity
+from condoflow.model import TABLE_ORDER
 
 INBOX_SCHEMA = T.StructType(
     [
@@ -33,8 +33,9 @@ INBOX_SCHEMA = T.StructType(
     ]
 )
 
-# A comma separates fields only when an even number of quotes follows it.
-_FIELD_SEPARATOR = ',(?=(?:[^"]*"[^"]*")*[^"]*$)'
+# One field after its comma.  Quotes count only where a field starts with one and
+# its closing quote ends it; anywhere else a quote is text.
+_FIELD = ',("[^"]*(?:""[^"]*)*"(?=,|\\z)|[^,]*)'
 
 # Header routing: the first rule whose column the header contains wins.
 HEADER_RULES = (
@@ -128,12 +129,12 @@ def split_lines(conteudo: Column) -> Column:
     """Lines split at LF, one trailing CR removed each, a final empty line dropped."""
     raw = F.split(conteudo, "\n", -1)
     trimmed = F.when(F.element_at(raw, -1) == F.lit(""), F.slice(raw, 1, F.size(raw) - 1)).otherwise(raw)
-    return F.transform(trimmed, lambda line: F.regexp_replace(line, "\r$", ""))
+    return F.transform(trimmed, lambda line: F.regexp_replace(line, "\r\\z", ""))
 
 
 def header_names(lines: Column) -> Column:
     """Column names of the header line, split at commas, exactly as written."""
-    return F.split(F.coalesce(F.element_at(lines, 1), F.lit("")), ",", -1)
+    return F.split(F.coalesce(F.try_element_at(lines, F.lit(1)), F.lit("")), ",", -1)
 
 
 def with_lines(files: DataFrame) -> DataFrame:
@@ -153,7 +154,7 @@ def unquote(field: Column) -> Column:
 
 def split_fields(line: Column) -> Column:
     """Fields of a CSV record: commas inside double quotes do not separate."""
-    return F.transform(F.split(line, _FIELD_SEPARATOR, -1), unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
 
 
 def data_lines(files_with_lines: DataFrame, *keep: str, spread: int | None = None) -> DataFrame:
@@ -203,7 +204,3 @@ def missing_columns(header: Column, ent_col: Column) -> Column:
             expr
         )
     return expr
-
-
-def entity_fields(ent: Entity) -> list[str]:
-    return ent.columns

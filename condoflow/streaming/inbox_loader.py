@@ -21,14 +21,14 @@ children, and each file is either appended whole or quarantined whole:
 4. Keys continue after the last key issued, in file then line order.
 
 Writes are replay-safe: every table gets one ``_load_id`` partition per
-micro-batch (derived from the stream's checkpoint and the batch id) written
+micro-batch (named after the id in the stream's checkpoint and the batch) written
 with dynamic partition overwrite, and all reads of stored state leave the
 current load out.  Running a batch again therefore rewrites the same rows
-with the same keys.  The audit is written last.
+with the same keys.  The audit is written last, and a batch that has one is not
+run again, so later updates and deletes stay.
 
-Per-batch file tables (one row per file) are bounded by the source's
-``maxFilesPerTrigger``; they are the only data ordered in a single window.
-Records are never gathered in one place.
+Only tables with a short row per file, without its text, are ordered in a single
+window.  File texts are split into lines once, in parallel, and joined back by file.
 """
 
 from __future__ import annotations
@@ -48,6 +48,9 @@ from condoflow.sources import inbox
 
 _log = logging.getLogger(__name__)
 
+# A micro-batch of at most this many files has its per-file verdicts broadcast.
+FILE_BROADCAST_ROWS = 100_000
+
 AUDIT = "_audit"
 QUARANTINE = "_quarantine"
 
@@ -68,7 +71,7 @@ QUARANTINE_SCHEMA = T.StructType(
         T.StructField("arquivo", T.StringType(), True),
         T.StructField("chegada", T.TimestampNTZType(), True),
         T.StructField("tabela", T.StringType(), True),
-        T.StructField("linha", T.IntegerType(), True),
+        T.StructField("linha", T.LongType(), True),
         T.StructField("motivos", T.ArrayType(T.StringType(), True), True),
         T.StructField(LOAD_ID, T.StringType(), True),
     ]
@@ -126,12 +129,15 @@ class InboxLoader:
         self.stream_id = stream_id
         self.batches: list[dict] = []
 
-    def load_id(self, batch_id: int) -> str:
-        return f"{self.stream_id}-{batch_id:012d}"
+    def load_id(self, batch_id: int, query_id: str | None = None) -> str:
+        """The name of a micro-batch's load; ``query_id`` is the one the checkpoint keeps."""
+        return "-".join(filter(None, [self.stream_id, query_id, f"{batch_id:012d}"]))
 
     def __call__(self, batch_df: DataFrame, batch_id: int) -> None:
+        # Batch numbers start again with every new checkpoint; the query's id tells streams apart.
+        query_id = batch_df.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
         try:
-            self.process(batch_df, self.load_id(batch_id))
+            self.process(batch_df, self.load_id(batch_id, query_id))
         except Exception:
             _log.exception("inbox batch %s failed", batch_id)
             raise
@@ -140,14 +146,17 @@ class InboxLoader:
 
     def _files(self, batch: DataFrame, load_id: str) -> DataFrame:
         seen = read_aux(self.wh, AUDIT, AUDIT_SCHEMA, exclude_load=load_id).select("arquivo").distinct()
-        first_in_batch = Window.partitionBy("arquivo").orderBy("chegada", "conteudo")
+        spread = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        texts = batch.select("arquivo", "chegada", "conteudo").repartition(spread)
+        texts = inbox.with_lines(texts).withColumn("_digest", F.sha2("conteudo", 256)).drop("conteudo")
+        texts = self._stage(texts.withColumn("_row", F.monotonically_increasing_id()), load_id, "lines")
+        first_in_batch = Window.partitionBy("arquivo").orderBy("chegada", "_digest")
         files = (
-            batch.select("arquivo", "chegada", "conteudo")
+            texts.drop("_lines")
             .withColumn("_rn", F.row_number().over(first_in_batch))
             .join(seen.withColumn("_seen", F.lit(True)), "arquivo", "left")
             .withColumn("_ord", F.row_number().over(Window.orderBy("chegada", "arquivo", "_rn")))
         )
-        files = inbox.with_lines(files)
         repeated = F.col("_seen").isNotNull() | (F.col("_rn") > 1)
         if self.route == "name":
             names = inbox.entity_by_name(F.col("arquivo"))
@@ -173,7 +182,12 @@ class InboxLoader:
             .when(F.size("_file_reasons") > 0, F.lit("rejected"))
             .otherwise(F.lit("candidate")),
         )
-        return self._stage(files.drop("conteudo"), load_id, "files")
+        return self._stage(files, load_id, "files")
+
+    def _with_lines(self, files: DataFrame, load_id: str) -> DataFrame:
+        """Give files their lines back; tables that order or settle files carry no text."""
+        lines = self.wh.spark.read.parquet(f"{self._work_dir(load_id)}/lines").select("_row", "_lines")
+        return files.join(lines, "_row")
 
     # ------------------------------------------------------------ records
 
@@ -181,6 +195,7 @@ class InboxLoader:
         """Conformed records of ``ent``'s files, each reference flagged if it is not stored."""
         own = files.where((F.col("tabela") == ent.name) & (F.col("_state") != "ignored"))
         spread = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
+        own = self._with_lines(own, load_id)
         records = conform_records(inbox.data_lines(own, "arquivo", "chegada", "_ord", spread=spread), ent)
         for fk, parent_name in ent.parents:
             parent = ENTITIES[parent_name]
@@ -280,6 +295,8 @@ class InboxLoader:
 
     def process(self, batch: DataFrame, load_id: str) -> None:
         wh = self.wh
+        if self._has_load(AUDIT, load_id):
+            return  # the audit is written last, so this batch is stored, and rows may have changed since
         last = wh.last_issued_all(exclude_load=load_id)
         files = self._files(batch, load_id)
 
@@ -295,9 +312,12 @@ class InboxLoader:
             *[f"_start_{e.name}" for e in LOAD_ORDER],
         )
 
+        if files.count() <= FILE_BROADCAST_ROWS:
+            info = F.broadcast(info)
+
         # Orphan reasons of every record, now that the issued ranges are known.
         for ent in LOAD_ORDER:
-            rec = records[ent.name].join(F.broadcast(info), "_ord", "inner")
+            rec = records[ent.name].join(info, "_ord", "inner")
             for fk, parent in ent.parents:
                 open_ref = F.col(f"_open_{fk}")
                 in_range = (open_ref > F.lit(last[parent])) & (open_ref <= F.col(f"_hi_{parent}"))
@@ -352,10 +372,10 @@ class InboxLoader:
                 for e in LOAD_ORDER
             ]
             unrouted = inbox.data_lines(
-                rejected.where(F.col("tabela").isNull()), "arquivo", "chegada", "tabela"
+                self._with_lines(rejected.where(F.col("tabela").isNull()), load_id), "arquivo", "chegada", "tabela"
             ).select("arquivo", "chegada", "tabela", "linha", _empty().alias("motivos"))
             quarantine = reduce(lambda a, b: a.unionByName(b), [header_rows, *data_rows, unrouted])
-            write_aux(wh, QUARANTINE, quarantine, load_id)
+            write_aux(wh, QUARANTINE, quarantine.withColumn("linha", F.col("linha").cast("bigint")), load_id)
 
         wh.record_many({e.name: last[e.name] + int(totals[e.name]) for e in LOAD_ORDER}, load_id)
 

@@ -30,7 +30,7 @@ def processed_files(wh: Warehouse) -> DataFrame:
 
 def quarantined_lines(wh: Warehouse) -> DataFrame:
     """Every line of every quarantined file with its sorted reasons."""
-    return quarantine_table(wh).select("arquivo", "chegada", "tabela", "linha", "motivos")
+    return quarantine_table(wh).select("arquivo", "chegada", "tabela", F.col("linha").cast("int").alias("linha"), "motivos")
 
 
 def quarantine_reasons_summary(lines: DataFrame) -> DataFrame:

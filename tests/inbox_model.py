@@ -45,14 +45,19 @@ def split_lines(text: str) -> list[str]:
 
 
 def split_fields(line: str) -> list[str]:
-    out, cur = [], []
-    for i, ch in enumerate(line):
-        if ch == "," and line[i + 1:].count('"') % 2 == 0:
-            out.append("".join(cur))
-            cur = []
-        else:
-            cur.append(ch)
-    out.append("".join(cur))
+    out, start = [], 0
+    while start <= len(line):
+        end = start
+        if line[start : start + 1] == '"':
+            end = start + 1
+            while end < len(line) and (line[end] != '"' or line[end + 1 : end + 2] == '"'):
+                end += 1 if line[end] != '"' else 2
+            end += 1
+        if end == start or end > len(line) or line[end : end + 1] not in ("", ","):
+            end = line.find(",", start)
+            end = len(line) if end < 0 else end
+        out.append(line[start:end])
+        start = end + 1
     return [f[1:-1].replace('""', '"') if len(f) >= 2 and f[0] == '"' and f[-1] == '"' else f for f in out]
 
 

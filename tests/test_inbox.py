@@ -107,3 +107,35 @@ def test_condominium_fields_bind_by_name(spark):
     reg = spark.createDataFrame([("condominios_9.csv", ts("2024-01-01 00:00:00"), text)], INBOX_SCHEMA)
     row = files.conform_schema(reg, CONDOMINIOS).first()
     assert (row.nome, row.endereco) == ("Lar", "Rua C")
+
+
+def test_odd_lines_and_quotes(spark):
+    # Made-up residents file with stray quotes, a doubled carriage return and a quoted comma.
+    from condoflow.sources.inbox import data_lines, with_lines
+
+    text = 'a,b,c\na,b 5",c\n"x, y","say ""hi""",\n"open,b,c\n3,4,5\r\r\n,,\r\n'
+    reg = spark.createDataFrame([("f.csv", ts("2024-01-01 00:00:00"), text)], INBOX_SCHEMA)
+    got = [r.fields for r in data_lines(with_lines(reg), "arquivo").orderBy("linha").collect()]
+    assert got == [["a", 'b 5"', "c"], ["x, y", 'say "hi"', ""], ['"open', "b", "c"], ["3", "4", "5\r"], ["", "", ""]]
+
+
+def test_empty_file_lacks_its_columns(spark):
+    reg = spark.createDataFrame([("imoveis_1.csv", ts("2024-01-01 00:00:00"), "")], INBOX_SCHEMA)
+    assert files.check_required_columns(reg).count() == 1
+    assert files.route_by_header(reg).count() == 1
+
+
+def test_amount_with_a_carriage_return_does_not_convert(spark):
+    from condoflow.functions.fields import to_key, to_money
+    from pyspark.sql import functions as F
+
+    row = spark.range(1).select(to_money(F.lit("3\n")), to_key(F.lit("3\r")), to_key(F.lit("3"))).first()
+    assert tuple(row) == (None, None, 3)
+
+
+def test_address_stands_anywhere_in_the_header(spark):
+    # Made-up condominium file with the address first and a column after it.
+    text = "endereco,nome\nRua B, 2, Bairro,Lua\nRua C,Mar\n"
+    reg = spark.createDataFrame([("condominios_1.csv", ts("2024-01-01 00:00:00"), text)], INBOX_SCHEMA)
+    got = [tuple(r)[2:] for r in files.keep_address_tail(reg).orderBy("linha").collect()]
+    assert got == [("Lua", "Rua B, 2, Bairro"), ("Mar", "Rua C")]

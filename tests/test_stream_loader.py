@@ -120,3 +120,38 @@ def test_stream_matches_file_by_file_model(spark, data_dir, scratch, route):
         cols = [key] + [c for c, _ in R.ENTITIES[t][1]] + ["arquivo", "linha"]
         got = sorted(tuple(r) for r in inbox_reports.appended_rows(wh, t).select(*cols).collect())
         assert got == sorted(tuple(x[c] for c in cols) for x in appended[t])
+
+
+def test_two_streams_keep_each_others_loads(spark, warehouse, scratch):
+    # Made-up deliveries to two inboxes; both streams number their batches from 0.
+    for name in ("one", "two"):
+        rows = [(f"condominios_{name}.csv", ts("2024-01-01 00:00:00"), f"nome,endereco\n{name},Rua\n"),
+                (f"imoveis_{name}.csv", ts("2024-01-02 00:00:00"), "")]
+        spark.createDataFrame(rows, INBOX_SCHEMA).write.parquet(f"{scratch}/{name}")
+        source = inbox_table_stream(spark, f"{scratch}/{name}", max_files_per_trigger=10)
+        drain(source, InboxLoader(warehouse), f"{scratch}/checkpoint-{name}")
+    rows = inbox_reports.appended_rows(warehouse, "condominios").collect()
+    assert sorted((r.condominio_id, r.nome) for r in rows) == [(6, "one"), (7, "two")]
+    assert {a: s[1] for (a, _), s in _audit(warehouse).items()} == {
+        "condominios_one.csv": "loaded", "imoveis_one.csv": "quarantined",
+        "condominios_two.csv": "loaded", "imoveis_two.csv": "quarantined",
+    }
+
+
+def test_replay_after_an_update_and_a_delete_changes_nothing(spark, warehouse):
+    from condoflow.plans import keyed_tables
+
+    batch = spark.createDataFrame(
+        [("condominios_a.csv", ts("2024-01-01 00:00:00"), "nome,endereco\nSol,Rua A\nLua,Rua B\n")], INBOX_SCHEMA
+    )
+    loader = InboxLoader(warehouse)
+    loader.process(batch, loader.load_id(0))
+    new = spark.createDataFrame([(6, "Novo")], "condominio_id long, nome string")
+    keyed_tables.update_rows(warehouse, "condominios", new, ["nome"])
+    keyed_tables.delete_rows(warehouse, "condominios", spark.createDataFrame([(7,)], "condominio_id long"))
+    before = sorted(tuple(r) for r in warehouse.table("condominios").collect())
+    loader.process(batch, loader.load_id(0))
+    assert sorted(tuple(r) for r in warehouse.table("condominios").collect()) == before
+    assert [r[:2] for r in before] == [(5, "Solar"), (6, "Novo")]
+    with pytest.raises(ValueError):
+        keyed_tables.update_rows(warehouse, "condominios", new.union(new), ["nome"])
