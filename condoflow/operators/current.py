@@ -2,19 +2,22 @@
 
 Producers redeliver rows.  Entity rows that repeat a key are exact copies, so
 one row per key is kept.  Transactions can also be corrected: the version with
-the latest ``recebido_em`` is the current one.  Both reductions are hash
-aggregations on the key, so each task pre-aggregates its own rows before the
-shuffle and no single key can overload a task (a key has at most a handful of
-versions).
+the latest ``recebido_em`` is the current one.  Both reductions aggregate by key, so
+each task pre-aggregates its own rows before the shuffle and no single key can
+overload a task (a key has at most a handful of versions).  Where only columns of
+fixed width are asked for, Spark aggregates by hash and sorts nothing.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from condoflow.model import TRANSACOES, Entity
 
+FIXED_WIDTH = (T.LongType, T.IntegerType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
+
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key``; repeats of a key are identical copies."""
@@ -31,6 +34,10 @@ def _latest(df: DataFrame, key: str, order_col: str) -> Column:
 def latest_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """One row per ``key``: the row with the greatest ``order_col``."""
     others = [c for c in df.columns if c != key]
+    if all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in others):
+        # A row without a time counts as the oldest.  Rows with equal times are copies.
+        time = F.coalesce(F.col(order_col), F.lit("0001-01-01").cast(df.schema[order_col].dataType))
+        return df.groupBy(key).agg(*[F.max_by(c, time).alias(c) for c in others])
     return (
         df.groupBy(key)
         .agg(_latest(df, key, order_col).alias("_v"))
@@ -42,8 +49,11 @@ def current_transactions(transacoes: DataFrame, *columns: str) -> DataFrame:
     """The current version of every transaction (latest ``recebido_em``).
 
     Name the ``columns`` a caller needs: only they (with the key and
-    ``recebido_em``) are read and carried through the shuffle.
+    ``recebido_em``) are read and carried through the shuffle.  A table without
+    ``recebido_em``, such as one read from a database, has one version per key.
     """
+    if "recebido_em" not in transacoes.columns:
+        return transacoes.select(TRANSACOES.key, *[c for c in columns if c != TRANSACOES.key]) if columns else transacoes
     if columns:
         keep = [TRANSACOES.key, *[c for c in columns if c not in (TRANSACOES.key, "recebido_em")], "recebido_em"]
         latest = latest_versions(transacoes.select(*keep), TRANSACOES.key, "recebido_em")
