@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from condoflow.model import ENTITIES, TABLE_ORDER, Entity
 from condoflow.operators.current import current_rows, one_row_per_key
+from condoflow.session import settle
 
 
 def _union(parts: list[DataFrame]) -> DataFrame:
@@ -90,7 +91,7 @@ def check_primary_key(tables: dict[str, DataFrame]) -> DataFrame:
 
 def orphans(child: DataFrame, child_key: str, fk: str, parent_keys: DataFrame, parent_key: str) -> DataFrame:
     """Child rows whose non-null ``fk`` names no parent key (a left anti-join)."""
-    parents = parent_keys.select(F.col(parent_key).alias(fk)).distinct()
+    parents = settle(parent_keys.select(F.col(parent_key).alias(fk)).distinct(), f"keys-{fk}")
     return child.where(F.col(fk).isNotNull()).join(parents, fk, "left_anti")
 
 

@@ -3,8 +3,9 @@
 All joins are inner, many-to-one equi-joins, so Catalyst drops null keys before
 the shuffle.  No side is forced into a broadcast: properties, residents and even
 condominiums grow with the data.  Adaptive execution turns a join into a
-broadcast only after it has measured the smaller side, and splits the
-partitions of hot keys (one property may carry a tenth of all transactions).
+broadcast only after it has measured the smaller side.  Where it does not, the
+other side is a stored table, so that the partitions of hot keys can be split (one
+property may carry a tenth of all transactions).
 """
 
 from __future__ import annotations
@@ -13,12 +14,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from condoflow.operators.current import current_transactions, one_row_per_key
+from condoflow.session import settle
+
+
+def _lookup(parents: DataFrame, key: str) -> DataFrame:
+    """One stored row per key of a table that transactions refer to."""
+    return settle(one_row_per_key(parents, key), f"lookup-{key}")
 
 
 def join_transaction_property(transacoes: DataFrame, imoveis: DataFrame) -> DataFrame:
     """Every current transaction with its property's tipo, condominio_id and valor."""
     tx = current_transactions(transacoes, "imovel_id", "morador_id", "data_transacao", "valor_transacao")
-    props = one_row_per_key(imoveis.select("imovel_id", "tipo", "condominio_id", "valor"), "imovel_id")
+    props = _lookup(imoveis.select("imovel_id", "tipo", "condominio_id", "valor"), "imovel_id")
     return tx.join(props, "imovel_id", "inner").select(
         "transacao_id",
         "imovel_id",
@@ -39,8 +46,8 @@ def join_transaction_condominium(
     The resident's condominium plays no part.
     """
     tx = current_transactions(transacoes, "imovel_id", "data_transacao", "valor_transacao")
-    props = one_row_per_key(imoveis.select("imovel_id", "condominio_id"), "imovel_id")
-    condos = one_row_per_key(condominios.select("condominio_id", "nome"), "condominio_id")
+    props = _lookup(imoveis.select("imovel_id", "condominio_id"), "imovel_id")
+    condos = _lookup(condominios.select("condominio_id", "nome"), "condominio_id")
     return (
         tx.join(props, "imovel_id", "inner")
         .join(condos, "condominio_id", "inner")
@@ -51,7 +58,7 @@ def join_transaction_condominium(
 def join_transaction_resident(transacoes: DataFrame, moradores: DataFrame) -> DataFrame:
     """Every current transaction with its resident's nome, condominio_id and data_registro."""
     tx = current_transactions(transacoes, "morador_id", "data_transacao", "valor_transacao")
-    res = one_row_per_key(
+    res = _lookup(
         moradores.select("morador_id", "nome", "condominio_id", "data_registro"), "morador_id"
     )
     return tx.join(res, "morador_id", "inner").select(
@@ -70,10 +77,10 @@ def cross_condominium_transactions(
 ) -> DataFrame:
     """Transactions whose property and resident belong to different condominiums."""
     tx = current_transactions(transacoes, "imovel_id", "morador_id", "valor_transacao")
-    props = one_row_per_key(imoveis.select("imovel_id", "condominio_id"), "imovel_id").withColumnRenamed(
+    props = _lookup(imoveis.select("imovel_id", "condominio_id"), "imovel_id").withColumnRenamed(
         "condominio_id", "condominio_imovel"
     )
-    res = one_row_per_key(moradores.select("morador_id", "condominio_id"), "morador_id").withColumnRenamed(
+    res = _lookup(moradores.select("morador_id", "condominio_id"), "morador_id").withColumnRenamed(
         "condominio_id", "condominio_morador"
     )
     return (
@@ -92,7 +99,7 @@ def transactions_before_registration(transacoes: DataFrame, moradores: DataFrame
     view.
     """
     tx = current_transactions(transacoes, "morador_id", "data_transacao", "valor_transacao")
-    res = one_row_per_key(moradores.select("morador_id", "data_registro"), "morador_id")
+    res = _lookup(moradores.select("morador_id", "data_registro"), "morador_id")
     return (
         tx.join(res, "morador_id", "inner")
         .where(F.col("data_transacao") < F.col("data_registro"))

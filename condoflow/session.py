@@ -11,7 +11,7 @@ import re
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 _CONF = "spark.checkpoint.dir"
 
@@ -44,6 +44,18 @@ def new_run_dir(spark: SparkSession, label: str) -> str:
     return f"{work_root(spark)}/{label}-{uuid.uuid4().hex[:12]}"
 
 
+def settle(df: DataFrame, label: str) -> DataFrame:
+    """Write ``df`` to the shared work folder and read it back.
+
+    What follows then starts from stored files: a lost executor costs no
+    recomputation, and adaptive joins can split the partitions of hot keys, which they
+    do not do beside a side that was just aggregated by the join key.
+    """
+    path = new_run_dir(df.sparkSession, label)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> None:
     work_root(spark)
 
