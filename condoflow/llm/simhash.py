@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from condoflow.llm.components import connected_components
-from condoflow.llm.texts import map_texts, settle
+from condoflow.llm.texts import map_texts
+from condoflow.session import settle
 
 BITS = 64
 SHINGLE_WORDS = 4

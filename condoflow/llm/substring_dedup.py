@@ -19,7 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from condoflow.llm.texts import SpanHashes, buffer, map_texts, settle
+from condoflow.llm.texts import SpanHashes, buffer, map_texts
+from condoflow.session import settle
 
 MIN_BYTES = 400
 #: Bytes of the grams among which a window picks its anchor, as a part of the window.

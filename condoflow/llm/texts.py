@@ -13,24 +13,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from condoflow.session import new_run_dir
-
 BATCH_BYTES = 1 << 19
 _BASE = 0x9E3779B97F4A7C15
 _MASK = (1 << 64) - 1
 
 
-def settle(df: DataFrame, label: str) -> DataFrame:
-    """Write ``df`` to the shared work folder and read it back.
-
-    What follows then starts from stored files: a lost executor costs no
-    recomputation, and joins see the sizes (and hot keys) of a plain table.
-    """
-    path = new_run_dir(df.sparkSession, label)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def map_texts(df: DataFrame, function: Callable, schema: str, column: str = "text") -> DataFrame:
     """``mapInArrow`` over slices holding about ``BATCH_BYTES`` of text, or one longer text."""
 
