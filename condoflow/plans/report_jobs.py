@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from condoflow.operators import current, joins, ordering, reports
+from condoflow.operators import current, joins, ordering, overviews, reports
 from condoflow.session import new_run_dir
 from condoflow.sources.extracts import read_extract
 
@@ -99,3 +99,14 @@ def latest_transaction_versions(spark: SparkSession, base_dir: str, out_dir: str
     out_dir = out_dir or new_run_dir(spark, "current-transactions")
     current.latest_transaction_versions(_t(spark, base_dir, "transacoes")).write.mode("overwrite").parquet(out_dir)
     return spark.read.parquet(out_dir)
+
+
+def condominium_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Properties, residents and transactions of every condominium, also of those without any."""
+    names = ("condominios", "imoveis", "moradores", "transacoes")
+    return overviews.condominium_overview(*[_t(spark, base_dir, name) for name in names])
+
+
+def monthly_totals_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How each business month's total moved with late arrivals and corrections."""
+    return overviews.monthly_totals_as_known(_t(spark, base_dir, "transacoes"))
