@@ -3,14 +3,14 @@
 Deliveries repeat rows (same key, same arrival) and correct them (same key, a
 later ``recebido_em``).  A total must follow the *current* version of each
 transaction, so a correction has to take back what the earlier version
-added.  A plain streaming aggregation cannot retract, so the work is split:
-
-1. ``applyInPandasWithState`` keyed by ``transacao_id`` keeps the current
-   version of each transaction in the state store (checkpointed, RocksDB when
-   configured).  When a newer version arrives it emits two delta rows: the
-   old version with sign -1 and the new one with sign +1.  Redeliveries and
-   older versions emit nothing.  Late rows are never dropped: there is no
-   watermark, because a correction may come any number of days later.
+added.  The work is split:
+
+1. A streaming aggregation by ``transacao_id`` keeps the versions of each
+   transaction in the state store, each with the time of the micro-batch that
+   brought it (a small entry per delivery).  For the keys of a batch it tells the current version before and
+   after the batch.  Where they differ, the old one is emitted with sign -1 and
+   the new one with sign +1.  Late rows are never dropped: there is no watermark,
+   because a correction may come any number of days later.
 2. ``foreachBatch`` joins the deltas to the static dimension tables, sums
    ``sign * amount`` and ``sign`` per report group, and folds them into the
    previous totals snapshot.  The totals table has one row per group (a few
@@ -22,77 +22,36 @@ added.  A plain streaming aggregation cannot retract, so the work is split:
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from condoflow.model import TOTAL
 from condoflow.operators.current import one_row_per_key
 
-DELTA_SCHEMA = T.StructType(
-    [
-        T.StructField("transacao_id", T.LongType()),
-        T.StructField("sinal", T.IntegerType()),
-        T.StructField("imovel_id", T.LongType()),
-        T.StructField("data_transacao", T.DateType()),
-        T.StructField("valor_transacao", T.StringType()),
-    ]
-)
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("recebido_us", T.LongType()),
-        T.StructField("imovel_id", T.LongType()),
-        T.StructField("data_transacao", T.DateType()),
-        T.StructField("valor_transacao", T.StringType()),
-    ]
-)
-
-
-def _nullable(v):
-    return None if v is None or (not isinstance(v, str) and pd.isna(v)) else v
-
-
-def version_deltas(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Retract the stored version and emit the new one when a later version arrives."""
-    rows = pd.concat(list(batches), ignore_index=True)
-    newest = rows.loc[rows["recebido_us"].idxmax()]
-    if state.exists:
-        old = state.get
-        if int(newest["recebido_us"]) <= int(old[0]):
-            return
-    out = []
-    if state.exists:
-        old = state.get
-        out.append((key[0], -1, old[1], old[2], old[3]))
-    imovel = _nullable(newest["imovel_id"])
-    new = (
-        None if imovel is None else int(imovel),
-        _nullable(newest["data_transacao"]),
-        _nullable(newest["valor_transacao"]),
-    )
-    out.append((key[0], 1, *new))
-    state.update((int(newest["recebido_us"]), *new))
-    yield pd.DataFrame(out, columns=[f.name for f in DELTA_SCHEMA.fields])
+#: What a version is made of; the greatest is the current one, so its arrival comes first.
+VERSION = ("recebido_em", "imovel_id", "data_transacao", "valor_transacao")
 
 
 def transaction_deltas(stream: DataFrame) -> DataFrame:
-    """Signed deltas of the current version of each transaction in ``stream``."""
-    prepared = stream.select(
+    """Signed deltas of the current version of each transaction in ``stream`` (output mode ``update``)."""
+    # Spark gives a micro-batch one time, keeps it in the checkpoint and uses it again in a replay.
+    seen = F.struct(F.struct(*VERSION).alias("version"), F.current_timestamp().alias("batch"))
+    keys = stream.select("transacao_id", seen.alias("seen")).groupBy("transacao_id")
+    versions = keys.agg(F.collect_set("seen").alias("seen")).withColumn("now", F.current_timestamp())
+    earlier = F.filter("seen", lambda x: x.batch != F.col("now"))
+    changes = versions.select(
         "transacao_id",
-        F.unix_micros(F.col("recebido_em").cast("timestamp")).alias("recebido_us"),
-        "imovel_id",
-        "data_transacao",
-        F.col("valor_transacao").cast("string").alias("valor_transacao"),
-    )
-    return prepared.groupBy("transacao_id").applyInPandasWithState(
-        version_deltas, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
+        F.array_max(F.transform(earlier, lambda x: x.version)).alias("old"),
+        F.array_max(F.transform("seen", lambda x: x.version)).alias("new"),
+    ).where(~F.col("old").eqNullSafe(F.col("new")))
+    signed = F.array(
+        F.struct(F.lit(-1).alias("sinal"), F.col("old").alias("version")),
+        F.struct(F.lit(1).alias("sinal"), F.col("new").alias("version")),
     )
+    deltas = changes.select("transacao_id", F.inline(signed)).where(F.col("version").isNotNull())
+    return deltas.select("transacao_id", "sinal", *[f"version.{c}" for c in VERSION[1:]])
 
 
 # ---------------------------------------------------------------- group definitions
@@ -108,7 +67,7 @@ def condominium_deltas(deltas: DataFrame, imoveis: DataFrame, condominios: DataF
         .join(condos, "condominio_id")
         .groupBy("condominio_id", "nome")
         .agg(
-            F.sum(F.col("sinal") * F.col("valor_transacao").cast("decimal(15,2)")).alias("_s"),
+            F.sum(F.col("sinal") * F.col("valor_transacao")).alias("_s"),
             F.sum("sinal").cast("bigint").alias("_n"),
         )
     )
@@ -122,7 +81,7 @@ def daily_type_deltas(deltas: DataFrame, imoveis: DataFrame) -> DataFrame:
         .join(props, "imovel_id")
         .groupBy("data_transacao", "tipo")
         .agg(
-            F.sum(F.col("sinal") * F.col("valor_transacao").cast("decimal(15,2)")).alias("_s"),
+            F.sum(F.col("sinal") * F.col("valor_transacao")).alias("_s"),
             F.sum("sinal").cast("bigint").alias("_n"),
         )
     )
@@ -187,7 +146,7 @@ class TotalsSink:
 def start_running_totals(stream: DataFrame, sink: TotalsSink, checkpoint: str, available_now: bool = True):
     """Start the deltas stream into ``sink`` with a durable checkpoint."""
     writer = transaction_deltas(stream).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("append")
+    writer = writer.outputMode("update")
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -1,5 +1,7 @@
 """Running totals over a transaction stream: corrections retract, redeliveries count once."""
 
+import os
+
 from condoflow.operators import reports
 from condoflow.streaming import running_totals as rt
 from helpers import CO_SCHEMA, IM_SCHEMA, TX_SCHEMA, d, m, ts
@@ -35,3 +37,12 @@ def test_stream_totals_equal_batch_totals(spark, scratch):
     expected = sorted(map(tuple, reports.total_by_condominium(everything, im, co).collect()))
     assert got == expected == [(1, "Sol", m("170.00")), (2, "Sol", m("-5.00"))]
     assert sink.done == [0, 1, 2]
+
+    # A batch that ran but was not recorded as done runs again on restart and counts once.
+    for name in ("2", ".2.crc"):
+        os.remove(f"{scratch}/ck/commits/{name}")
+    q = rt.start_running_totals(stream, sink, scratch + "/ck")
+    q.awaitTermination()
+    assert q.exception() is None
+    assert sink.done == [0, 1, 2, 2]
+    assert sorted(map(tuple, sink.current().collect())) == expected
