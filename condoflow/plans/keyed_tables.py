@@ -1,14 +1,15 @@
 """Keyed table operations that store their result in a ``Warehouse``.
 
 Parquet cannot update or delete in place, and a table cannot be overwritten
-by a plan that still reads it.  Updates and deletes therefore checkpoint the
-new table first (a reliable copy in the shared checkpoint folder, which also
-cuts the lineage) and then replace the stored table with it.
+by a plan that still reads it.  Updates and deletes therefore find the loads that
+hold a row to change, write the new rows of these loads to the shared work folder,
+and then replace them.  All other loads stay as they are.
 """
 
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,7 +18,7 @@ from condoflow.model import entity
 from condoflow.operators import rows
 from condoflow.operators.current import current_rows
 from condoflow.plans.warehouse import LOAD_ID, Warehouse
-from condoflow.session import ensure_checkpoint_dir
+from condoflow.session import settle
 
 
 def current_table(wh: Warehouse, name: str) -> DataFrame:
@@ -42,10 +43,13 @@ def insert_rows(wh: Warehouse, name: str, new_rows: DataFrame, order: list[Colum
     return keyed
 
 
-def _store(wh: Warehouse, name: str, new_table: DataFrame) -> DataFrame:
-    ensure_checkpoint_dir(wh.spark)
-    staged = new_table.checkpoint(eager=True)
-    wh.replace_all(name, staged)
+def _change(wh: Warehouse, name: str, keys: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Apply ``change`` to the loads with rows of these ``keys`` and store them; returns the stored table."""
+    table, key = wh.read(name), entity(name).key
+    touched = settle(table.join(keys.select(key), key, "left_semi").select(LOAD_ID).distinct(), "touched-loads")
+    new = settle(change(table.join(touched, LOAD_ID, "left_semi")), "changed-loads")
+    emptied = touched.join(new.select(LOAD_ID).distinct(), LOAD_ID, "left_anti")
+    wh.rewrite_loads(name, new, [row[0] for row in emptied.toLocalIterator()])
     return rows.public_columns(wh.read(name))
 
 
@@ -57,9 +61,7 @@ def update_rows(wh: Warehouse, name: str, updates: DataFrame, columns: list[str]
     ent = entity(name)
     if not updates.dropna(subset=[ent.key]).groupBy(ent.key).count().filter("count > 1").isEmpty():
         raise ValueError(f"updates of {name} name a {ent.key} more than once")
-    table = wh.read(name)
-    new = rows.update_rows(table, ent.key, updates, columns).drop(LOAD_ID)
-    return _store(wh, name, new)
+    return _change(wh, name, updates, lambda loads: rows.update_rows(loads, ent.key, updates, columns))
 
 
 def delete_blockers(wh: Warehouse, name: str, keys: DataFrame) -> DataFrame:
@@ -84,5 +86,5 @@ def delete_rows(wh: Warehouse, name: str, keys: DataFrame) -> tuple[DataFrame, D
     """Delete requested keys unless referenced; returns (stored table, blocked keys)."""
     ent = entity(name)
     blockers = delete_blockers(wh, name, keys).checkpoint(eager=True)
-    new = rows.delete_rows(wh.read(name), ent.key, keys, blockers).drop(LOAD_ID)
-    return _store(wh, name, new), blockers
+    wanted = keys.select(F.col(keys.columns[0]).alias(ent.key))
+    return _change(wh, name, wanted, lambda loads: rows.delete_rows(loads, ent.key, keys, blockers)), blockers

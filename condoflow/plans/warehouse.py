@@ -218,6 +218,23 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
+    def rewrite_loads(self, name: str, df: DataFrame, emptied: list[str]) -> None:
+        """Replace the loads that ``df`` has rows of, by its ``_load_id``, and empty ``emptied``.
+
+        Other loads stay as they are.  ``df`` must not read this table lazily.
+        """
+        # Few files per load, and a large load is still written by many tasks.
+        (
+            df.select(*stored_schema(entity(name)).names)
+            .hint("rebalance", LOAD_ID)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(LOAD_ID)
+            .parquet(self.path(name))
+        )
+        for load_id in emptied:
+            self.read(name).drop(LOAD_ID).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_ID}={load_id}")
+
     def replace_all(self, name: str, df: DataFrame, load_id: str | None = None) -> None:
         """Replace the whole table with ``df`` (which must not read this table lazily)."""
         (

@@ -72,3 +72,21 @@ def test_insert_update_delete(spark, wh):
     remaining, blocked = keyed_tables.delete_rows(wh, "moradores", req)
     assert [tuple(r) for r in blocked.select("morador_id", "referencias").collect()] == [(100, 1)]
     assert sorted(r.morador_id for r in remaining.collect()) == [100, 101]
+
+
+def test_a_change_rewrites_only_the_loads_it_touches(spark, wh):
+    # Made-up loads: one is updated, one loses all its rows, one is left alone.
+    for load, rows in {"a": [(40, "Loft", 1, None)], "b": [(50, "Loft", 1, None)], "c": [(60, "Loft", 1, None)]}.items():
+        wh.write_load("imoveis", spark.createDataFrame(rows, IM_SCHEMA), load)
+
+    def files():
+        found = wh.read("imoveis").select("_load_id", F.input_file_name().alias("file")).distinct().collect()
+        return {r[0]: r[1] for r in found if r[0] in "abc"}
+
+    before = files()
+    keyed_tables.update_rows(wh, "imoveis", spark.createDataFrame([(40, "Flat")], "imovel_id long, tipo string"), ["tipo"])
+    keyed_tables.delete_rows(wh, "imoveis", spark.createDataFrame([(50,)], "imovel_id long"))
+    after = files()
+    assert after["c"] == before["c"] and after["a"] != before["a"] and "b" not in after
+    kept = sorted((r.imovel_id, r.tipo) for r in wh.table("imoveis").collect())
+    assert kept == [(10, "Casa"), (20, "Duplex"), (30, "Duplex"), (40, "Flat"), (60, "Loft")]
