@@ -2,12 +2,13 @@
 
     python -m condoflow ingest   --warehouse W --files condominios=a.csv imoveis=b.csv ...
     python -m condoflow report   --warehouse W [--out DIR]       (no --out: preview only)
+    python -m condoflow report   --jdbc URL [--out DIR]          (tables of a database)
     python -m condoflow pipeline --warehouse W --out DIR --files ...
     python -m condoflow stream   --warehouse W --inbox DIR --checkpoint DIR [--route header] [--once]
 
 ``ingest`` recreates the four tables and loads one keyless CSV per entity,
-parents first; ``report`` computes the three reports from the stored tables
-and writes them as Parquet folders; ``pipeline`` does both; ``stream``
+parents first; ``report`` computes the three reports from the stored tables,
+or from those of a database, and writes them as Parquet folders; ``pipeline`` does both; ``stream``
 watches an inbox folder and loads arriving files as they come.
 """
 
@@ -24,22 +25,26 @@ from condoflow.plans import ingest, publish
 from condoflow.plans.pipeline import refresh_and_publish
 from condoflow.plans.warehouse import Warehouse
 from condoflow.session import build_session
+from condoflow.sources.jdbc import jdbc_scan
 
 
-def _files(pairs: list[str]) -> dict[str, str]:
+def _pairs(pairs: list[str]) -> dict[str, str]:
     out = {}
     for pair in pairs:
-        name, _, path = pair.partition("=")
-        if not path:
-            raise SystemExit(f"expected table=path, got {pair!r}")
-        out[name] = path
+        name, _, value = pair.partition("=")
+        if not value:
+            raise SystemExit(f"expected name=value, got {pair!r}")
+        out[name] = value
     return out
 
 
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="condoflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("stage", choices=["ingest", "report", "pipeline", "stream"])
-    parser.add_argument("--warehouse", required=True, help="folder holding the entity tables")
+    parser.add_argument("--warehouse", help="folder holding the entity tables")
+    parser.add_argument("--jdbc", help="database URL to read the report's tables from, instead of a warehouse")
+    parser.add_argument("--jdbc-options", nargs="*", default=[], help="name=value pairs such as driver=... and user=...")
+    parser.add_argument("--jdbc-reads", type=int, default=8, help="parallel key ranges read per table")
     parser.add_argument("--files", nargs="*", default=[], help="table=path pairs of keyless CSV files")
     parser.add_argument("--out", help="folder for the report Parquet folders")
     parser.add_argument("--inbox", help="folder the stream watches")
@@ -50,17 +55,25 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--once", action="store_true", help="process what the inbox holds, then stop")
     parser.add_argument("--master", help="Spark master (default: from the environment)")
     args = parser.parse_args(argv)
+    if args.jdbc and args.stage != "report":
+        parser.error("only report reads from a database")
+    if not (args.warehouse or args.jdbc):
+        parser.error("name a --warehouse folder" + " or a --jdbc URL" * (args.stage == "report"))
 
     existing = SparkSession.getActiveSession()
     spark = build_session("condoflow", args.master)
-    wh = Warehouse(spark, args.warehouse)
+    wh = Warehouse(spark, args.warehouse) if args.warehouse else None
 
     if args.stage == "ingest":
-        counts = ingest.full_refresh(wh, _files(args.files))
+        counts = ingest.full_refresh(wh, _pairs(args.files))
         for name, n in counts.items():
             print(f"{name}: {n} rows stored")
     elif args.stage == "report":
-        tables = {e.name: wh.table(e.name) for e in TABLE_ORDER}
+        if args.jdbc:
+            options = _pairs(args.jdbc_options)
+            tables = {e.name: jdbc_scan(spark, args.jdbc, e.name, e.key, args.jdbc_reads, options) for e in TABLE_ORDER}
+        else:
+            tables = {e.name: wh.table(e.name) for e in TABLE_ORDER}
         if args.out:
             for name, path in publish.publish_reports(tables, args.out).items():
                 print(f"{name}: {path}")
@@ -72,7 +85,7 @@ def main(argv: list[str] | None = None) -> int:
     elif args.stage == "pipeline":
         if not args.out:
             raise SystemExit("pipeline needs --out")
-        counts = refresh_and_publish(wh, _files(args.files), args.out)
+        counts = refresh_and_publish(wh, _pairs(args.files), args.out)
         for name, n in counts.items():
             print(f"{name}: {n} rows stored")
     else:
