@@ -25,7 +25,6 @@ from condoflow.plans import ingest, publish
 from condoflow.plans.pipeline import refresh_and_publish
 from condoflow.plans.warehouse import Warehouse
 from condoflow.session import build_session
-from condoflow.sources.jdbc import jdbc_scan
 
 
 def _pairs(pairs: list[str]) -> dict[str, str]:
@@ -70,8 +69,7 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {n} rows stored")
     elif args.stage == "report":
         if args.jdbc:
-            options = _pairs(args.jdbc_options)
-            tables = {e.name: jdbc_scan(spark, args.jdbc, e.name, e.key, args.jdbc_reads, options) for e in TABLE_ORDER}
+            tables = publish.database_tables(spark, args.jdbc, _pairs(args.jdbc_options), args.jdbc_reads)
         else:
             tables = {e.name: wh.table(e.name) for e in TABLE_ORDER}
         if args.out:

@@ -74,13 +74,15 @@ def inbox_folder_stream(
     )
 
 
-def inbox_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int) -> DataFrame:
-    """Stream an inbox register landing as Parquet files in ``folder``."""
-    return (
-        spark.readStream.schema(INBOX_SCHEMA)
-        .option("maxFilesPerTrigger", max_files_per_trigger)
-        .parquet(folder)
-    )
+def inbox_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream an inbox register landing as Parquet files in ``folder``.
+
+    Without a limit, all files that wait there form one micro-batch.
+    """
+    reader = spark.readStream.schema(INBOX_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    return reader.parquet(folder)
 
 
 # ---------------------------------------------------------------- routing
@@ -157,8 +159,8 @@ def split_fields(line: Column) -> Column:
     return F.transform(F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_FIELD), 1), unquote)
 
 
-def data_lines(files_with_lines: DataFrame, *keep: str, spread: int | None = None) -> DataFrame:
-    """One row per data line: ``linha`` (header = 1) and ``fields``.
+def data_lines(files_with_lines: DataFrame, *keep: str, spread: int | None = None, text: str | None = None) -> DataFrame:
+    """One row per data line: ``linha`` (header = 1), ``fields`` and, under the name ``text``, the line itself.
 
     A file is one row, so its lines are exploded by one task.  With
     ``spread``, exploded lines are dealt round-robin over that many partitions
@@ -177,7 +179,8 @@ def data_lines(files_with_lines: DataFrame, *keep: str, spread: int | None = Non
         "header",
         (F.col("_pos") + 2).cast("int").alias("linha"),
         split_fields(F.col("_line")).alias("fields"),
-    ).drop("_pos", "_line")
+        *([F.col("_line").alias(text)] if text else []),
+    )
 
 
 def field_by_name(header: Column, fields: Column, name: str) -> Column:

@@ -53,6 +53,7 @@ FILE_BROADCAST_ROWS = 100_000
 
 AUDIT = "_audit"
 QUARANTINE = "_quarantine"
+BATCH_COUNTS = "_batch_counts"
 
 AUDIT_SCHEMA = T.StructType(
     [
@@ -77,6 +78,18 @@ QUARANTINE_SCHEMA = T.StructType(
     ]
 )
 
+BATCH_COUNTS_SCHEMA = T.StructType(
+    [
+        T.StructField("tabela", T.StringType(), True),
+        T.StructField("primeira_chegada", T.TimestampNTZType(), True),
+        T.StructField("arquivos", T.LongType(), True),
+        T.StructField("linhas", T.LongType(), True),
+        T.StructField("carregadas", T.LongType(), True),
+        T.StructField(LOAD_ID, T.StringType(), True),
+    ]
+)
+
+
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
@@ -112,6 +125,15 @@ def quarantine_table(wh: Warehouse) -> DataFrame:
     return read_aux(wh, QUARANTINE, QUARANTINE_SCHEMA).drop(LOAD_ID)
 
 
+def row_columns(ent: Entity, key: Column) -> list[Column]:
+    """The columns stored for a valid record: its new key, its values and the file and line it came from."""
+    fitted = [fit_length(F.col(c), ent.max_length[c]) if c in ent.max_length else F.col(c) for c in ent.columns]
+    columns = [key.cast("bigint").alias(ent.key), *[value.alias(c) for c, value in zip(ent.columns, fitted)]]
+    if ent.name == TRANSACOES.name:
+        columns += [F.col("arquivo"), F.col("chegada").alias("recebido_em")]
+    return columns + [F.col("arquivo").alias("_arquivo"), F.col("linha").alias("_linha")]
+
+
 def _sum_before(cond: Column, value: Column) -> Column:
     """Running total over earlier files of the batch (bounded by the trigger size)."""
     w = Window.orderBy("_ord").rowsBetween(Window.unboundedPreceding, -1)
@@ -347,16 +369,8 @@ class InboxLoader:
             if totals[ent.name] == 0 and not self._has_load(ent.name, load_id):
                 continue
             rows = records[ent.name].where(F.col("_verdict") == "accepted")
-            cols = [(F.col(f"_start_{ent.name}") + F.col("linha") - 1).cast("bigint").alias(ent.key)]
-            for c in ent.columns:
-                col = F.col(c)
-                if c in ent.max_length:
-                    col = fit_length(col, ent.max_length[c])
-                cols.append(col.alias(c))
-            if ent.name == TRANSACOES.name:
-                cols += [F.col("arquivo").alias("arquivo"), F.col("chegada").alias("recebido_em")]
-            cols += [F.col("arquivo").alias("_arquivo"), F.col("linha").alias("_linha")]
-            wh.write_load(ent.name, rows.select(*cols), load_id)
+            key = F.col(f"_start_{ent.name}") + F.col("linha") - 1
+            wh.write_load(ent.name, rows.select(*row_columns(ent, key)), load_id)
 
         # Quarantined files: every line with its reasons, the header as line 1.
         if totals["_rejected_files"] > 0:
@@ -392,6 +406,13 @@ class InboxLoader:
             F.col("registros").cast("int").alias("registros"),
             F.when(F.col("_verdict") == "accepted", F.col("registros")).otherwise(F.lit(0)).cast("int").alias("carregados"),
         )
+        counts = audit.where(F.col("status") != "ignored").groupBy("tabela").agg(
+            F.min("chegada").alias("primeira_chegada"),
+            F.count(F.lit(1)).alias("arquivos"),
+            F.sum("registros").alias("linhas"),
+            F.sum("carregados").alias("carregadas"),
+        )
+        write_aux(wh, BATCH_COUNTS, counts, load_id)
         write_aux(wh, AUDIT, audit, load_id)
         self.batches.append({"load_id": load_id, "accepted_files": totals["_accepted_files"]})
         self._drop_work(load_id)

@@ -7,7 +7,13 @@ from pyspark.sql import functions as F
 
 from condoflow.model import Entity, entity
 from condoflow.plans.warehouse import LOAD_ID, Warehouse
-from condoflow.streaming.inbox_loader import audit_table, quarantine_table
+from condoflow.streaming.inbox_loader import (
+    BATCH_COUNTS,
+    BATCH_COUNTS_SCHEMA,
+    audit_table,
+    quarantine_table,
+    read_aux,
+)
 
 
 def appended_rows(wh: Warehouse, name: str, before_loads: list[str] | None = None) -> DataFrame:
@@ -28,6 +34,14 @@ def processed_files(wh: Warehouse) -> DataFrame:
     )
 
 
+def batch_counts(wh: Warehouse) -> DataFrame:
+    """Files, data lines and appended rows of each micro-batch (``_load_id``) and table.
+
+    Ignored files are left out.  ``primeira_chegada`` is the earliest arrival counted.
+    """
+    return read_aux(wh, BATCH_COUNTS, BATCH_COUNTS_SCHEMA)
+
+
 def quarantined_lines(wh: Warehouse) -> DataFrame:
     """Every line of every quarantined file with its sorted reasons."""
     return quarantine_table(wh).select("arquivo", "chegada", "tabela", F.col("linha").cast("int").alias("linha"), "motivos")
