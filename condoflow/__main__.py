@@ -5,6 +5,7 @@
     python -m condoflow report   --jdbc URL [--out DIR]          (tables of a database)
     python -m condoflow pipeline --warehouse W --out DIR --files ...
     python -m condoflow stream   --warehouse W --inbox DIR --checkpoint DIR [--route header] [--once]
+                                [--archive DIR --failed DIR]
 
 ``ingest`` recreates the four tables and loads one keyless CSV per entity,
 parents first; ``report`` computes the three reports from the stored tables,
@@ -49,6 +50,7 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--inbox", help="folder the stream watches")
     parser.add_argument("--checkpoint", help="stream checkpoint folder")
     parser.add_argument("--archive", help="folder the stream moves committed inbox files to")
+    parser.add_argument("--failed", help="folder for files that failed; --archive then gets the loaded ones only")
     parser.add_argument("--route", choices=["name", "header"], default="name")
     parser.add_argument("--max-files", type=int, default=100, help="files per micro-batch")
     parser.add_argument("--once", action="store_true", help="process what the inbox holds, then stop")
@@ -56,6 +58,8 @@ def main(argv: list[str] | None = None) -> int:
     args = parser.parse_args(argv)
     if args.jdbc and args.stage != "report":
         parser.error("only report reads from a database")
+    if args.failed and not args.archive:
+        parser.error("--failed needs --archive for the loaded files")
     if not (args.warehouse or args.jdbc):
         parser.error("name a --warehouse folder" + " or a --jdbc URL" * (args.stage == "report"))
 
@@ -88,14 +92,18 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {n} rows stored")
     else:
         from condoflow.sources.inbox import inbox_folder_stream
+        from condoflow.streaming.clearing import ClearingInboxLoader
         from condoflow.streaming.inbox_loader import InboxLoader
         from condoflow.streaming.runner import start_inbox_stream
 
         if not (args.inbox and args.checkpoint):
             raise SystemExit("stream needs --inbox and --checkpoint")
         wh.create([e.name for e in TABLE_ORDER])
-        source = inbox_folder_stream(spark, args.inbox, args.max_files, args.archive)
-        loader = InboxLoader(wh, route=args.route, stream_id="inbox")
+        source = inbox_folder_stream(spark, args.inbox, args.max_files, None if args.failed else args.archive)
+        if args.failed:
+            loader = ClearingInboxLoader(wh, args.inbox, args.archive, args.failed, route=args.route)
+        else:
+            loader = InboxLoader(wh, route=args.route)
         query = start_inbox_stream(
             source, loader, args.checkpoint, available_now=args.once, processing_time=None if args.once else "30 seconds"
         )

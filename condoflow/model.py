@@ -49,9 +49,6 @@ class Entity:
             cols += [T.StructField(c, t, True) for c, t in self.lineage]
         return T.StructType(cols)
 
-    def file_schema(self) -> T.StructType:
-        return T.StructType([T.StructField(c, t, True) for c, t, _ in self.fields])
-
 
 CONDOMINIOS = Entity(
     name="condominios",

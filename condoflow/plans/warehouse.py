@@ -61,7 +61,7 @@ def stored_schema(ent: Entity) -> T.StructType:
     return T.StructType(fields)
 
 
-def _hadoop_exists(spark: SparkSession, path: str) -> bool:
+def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -83,7 +83,7 @@ class Warehouse:
         """All stored rows of ``name`` (optionally leaving out one load)."""
         ent = entity(name)
         path = self.path(name)
-        if not _hadoop_exists(self.spark, path):
+        if not path_exists(self.spark, path):
             df = self.spark.createDataFrame([], stored_schema(ent))
         else:
             df = self.spark.read.schema(stored_schema(ent)).parquet(path)
@@ -100,7 +100,7 @@ class Warehouse:
 
     def _ledger(self) -> DataFrame:
         path = self.path("_ledger")
-        if not _hadoop_exists(self.spark, path):
+        if not path_exists(self.spark, path):
             return self.spark.createDataFrame([], _LEDGER_SCHEMA)
         return self.spark.read.schema(_LEDGER_SCHEMA).parquet(path)
 

@@ -43,7 +43,7 @@ from pyspark.sql import types as T
 from condoflow.functions.fields import fit_length
 from condoflow.model import CONDOMINIOS, ENTITIES, IMOVEIS, LOAD_ORDER, MORADORES, TRANSACOES, Entity
 from condoflow.operators.conform import conform_records
-from condoflow.plans.warehouse import LOAD_ID, Warehouse
+from condoflow.plans.warehouse import LOAD_ID, Warehouse, path_exists
 from condoflow.sources import inbox
 
 _log = logging.getLogger(__name__)
@@ -90,15 +90,19 @@ BATCH_COUNTS_SCHEMA = T.StructType(
 )
 
 
+# Per file: whether a record failed, and the range of its references that are not stored yet.
+SUMMARY_SCHEMA = "_ord int, _bad boolean, " + ", ".join(
+    f"_lo_{fk} bigint, _top_{fk} bigint" for fk in ("condominio_id", "imovel_id", "morador_id")
+)
+
+
 def _empty() -> Column:
     return F.array().cast("array<string>")
 
 
 def read_aux(wh: Warehouse, name: str, schema: T.StructType, exclude_load: str | None = None) -> DataFrame:
-    from condoflow.plans.warehouse import _hadoop_exists
-
     path = wh.path(name)
-    if not _hadoop_exists(wh.spark, path):
+    if not path_exists(wh.spark, path):
         df = wh.spark.createDataFrame([], schema)
     else:
         df = wh.spark.read.schema(schema).parquet(path)
@@ -267,9 +271,7 @@ class InboxLoader:
 
     def _has_load(self, name: str, load_id: str) -> bool:
         """Whether an earlier run of this load stored rows in ``name``."""
-        from condoflow.plans.warehouse import _hadoop_exists
-
-        return _hadoop_exists(self.wh.spark, f"{self.wh.path(name)}/{LOAD_ID}={load_id}")
+        return path_exists(self.wh.spark, f"{self.wh.path(name)}/{LOAD_ID}={load_id}")
 
     # ------------------------------------------------------------ verdicts
 
@@ -322,10 +324,14 @@ class InboxLoader:
         last = wh.last_issued_all(exclude_load=load_id)
         files = self._files(batch, load_id)
 
-        records = {ent.name: self._records(files, ent, load_id) for ent in LOAD_ORDER}
+        # A small batch often has files of one or two tables; the others cost nothing.
+        present = {row[0] for row in files.where(F.col("_state") != "ignored").select("tabela").distinct().collect()}
+        entities = [ent for ent in LOAD_ORDER if ent.name in present]
+        records = {ent.name: self._records(files, ent, load_id) for ent in entities}
         summary = reduce(
             lambda a, b: a.unionByName(b, allowMissingColumns=True),
-            [self._file_summary(records[e.name], e) for e in LOAD_ORDER],
+            [self._file_summary(records[e.name], e) for e in entities],
+            self.wh.spark.createDataFrame([], SUMMARY_SCHEMA),
         )
         files = self._stage(self._settle(files.join(summary, "_ord", "left"), last), load_id, "settled")
         info = files.select(
@@ -338,7 +344,7 @@ class InboxLoader:
             info = F.broadcast(info)
 
         # Orphan reasons of every record, now that the issued ranges are known.
-        for ent in LOAD_ORDER:
+        for ent in entities:
             rec = records[ent.name].join(info, "_ord", "inner")
             for fk, parent in ent.parents:
                 open_ref = F.col(f"_open_{fk}")
@@ -365,7 +371,7 @@ class InboxLoader:
 
         # Appended rows, parents first.  A replay reaches the same verdicts, so
         # skipping a table with nothing accepted is replay-safe too.
-        for ent in LOAD_ORDER:
+        for ent in entities:
             if totals[ent.name] == 0 and not self._has_load(ent.name, load_id):
                 continue
             rows = records[ent.name].where(F.col("_verdict") == "accepted")
@@ -383,7 +389,7 @@ class InboxLoader:
                 records[e.name]
                 .where(F.col("_verdict") == "rejected")
                 .select("arquivo", "chegada", F.lit(e.name).alias("tabela"), "linha", "motivos")
-                for e in LOAD_ORDER
+                for e in entities
             ]
             unrouted = inbox.data_lines(
                 self._with_lines(rejected.where(F.col("tabela").isNull()), load_id), "arquivo", "chegada", "tabela"
