@@ -6,6 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from condoflow.llm import decontamination, line_dedup, packing, repetition, simhash, substring_dedup, token_counts, toxicity, training_order, warc
+from condoflow.llm.filter_audit import filter_interactions
+from condoflow.llm.hard_negatives import hard_negatives
 from condoflow.session import new_run_dir
 
 ORDER_KEY = 2024
@@ -94,3 +96,16 @@ def repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
 def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Repetition measures and verdict of each document."""
     return repetition.quality_rules(_table(spark, folder, "documents"))
+
+
+def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh carries a label that is one off."""
+    own = F.col("vec_id")
+    label = F.when(own % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = _table(spark, folder, "embeddings").select(own.alias("id"), label.alias("label"), F.col("embedding").alias("vector"))
+    return hard_negatives(vectors, vectors.filter("id % 100 = 0"))
+
+
+def filter_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove from each source, in every order of applying them."""
+    return filter_interactions(_table(spark, folder, "documents"), _table(spark, folder, "labels"))
