@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from condoflow.llm import decontamination, line_dedup, packing, repetition, simhash, substring_dedup, token_counts, toxicity, training_order, warc
 from condoflow.llm.filter_audit import filter_interactions
 from condoflow.llm.hard_negatives import hard_negatives
+from condoflow.llm.jaccard_join import jaccard_components
 from condoflow.session import new_run_dir
 
 ORDER_KEY = 2024
@@ -98,6 +99,11 @@ def repetition_rules(spark: SparkSession, folder: str) -> DataFrame:
     return repetition.quality_rules(_table(spark, folder, "documents"))
 
 
+def overlap_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share four fifths of their five-word sequences."""
+    return jaccard_components(_table(spark, folder, "documents"))
+
+
 def mined_negatives(spark: SparkSession, folder: str) -> DataFrame:
     """Hard negatives of every hundredth embedding; every seventh carries a label that is one off."""
     own = F.col("vec_id")

@@ -39,7 +39,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_column: str = "
     def run(batch: pa.RecordBatch) -> pa.RecordBatch:
         digests, counts = [], []
         for text in batch.column(1):
-            hashes = _shingle_digests(text.as_py() or b"", words)
+            hashes = shingle_digests(text.as_py() or b"", words)
             counts.append(len(hashes))
             digests += hashes
         hashes = np.frombuffer(b"".join(digests), ">u8").astype(np.uint64)
@@ -51,7 +51,7 @@ def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_column: str = "
     return map_texts(texts, run, f"`{id_column}` {kind}, fingerprint long")
 
 
-def _shingle_digests(text: bytes, size: int) -> list[bytes]:
+def shingle_digests(text: bytes, size: int) -> list[bytes]:
     words = text.lower().split()
     if not words:
         return []
