@@ -1,7 +1,7 @@
 """Documents linked by the share of word n-grams that they have in common.
 
 All n-grams have one global order, rare ones first by counts over the whole corpus.
-Two sets with enough in common share one of their first fifth or so, which brings them
+Two sets with enough in common share some of their first quarter, which brings them
 into one group.  Each group keeps its ordered sets in a prefix tree.  A walk down the
 tree counts the overlap of a path with every other set once for all sets below it, and
 turns back where what is left of them is too short to reach the limit.
@@ -15,7 +15,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condoflow.llm.components import connected_components
@@ -28,6 +28,10 @@ SHINGLE_WORDS = 5
 CELL_BITS, CHUNKS = 22, 64
 #: N-grams of the sets that one task compares; larger groups are split and their parts paired.
 GROUP_SIZE = 4_000_000
+#: One further n-gram for so many of a set is compared before whole sets are.
+SPARE = 20
+#: Ids of 8 bytes that are sent to every executor at most; more are joined by a shuffle.
+BROADCAST_ROWS = 2_000_000
 
 
 def shingle_set(text: bytes | None, words: int) -> np.ndarray:
@@ -138,43 +142,68 @@ class PrefixTree:
 
 
 def _group_links(groups: DataFrame, classes, percent: int) -> DataFrame:
-    """Links ``a``, ``b`` within each ``hub`` and ``part``; its rows are sorted by them."""
+    """Links ``a``, ``b`` within each ``hub`` and ``part``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, sets = None, [], []
+        own, keys, sets = None, [], []
 
         def links() -> pa.RecordBatch:
-            pairs = PrefixTree(ids, sets, classes.value).links(percent) if len(ids) > 1 else []
+            pairs = PrefixTree(keys, sets, classes.value).links(percent) if len(keys) > 1 else []
             return pa.RecordBatch.from_arrays([pa.array([pair[i] for pair in pairs], pa.int64()) for i in (0, 1)], ["a", "b"])
 
         for batch in batches:
-            for *own, node, shingles in zip(*batch.columns, strict=True):
-                own = [value.as_py() for value in own]
-                if own != key:
+            for hub, part, key, shingles in zip(*batch.columns, strict=True):
+                group = hub.as_py(), part.as_py()
+                if group != own:
                     yield links()
-                    key, ids, sets = own, [], []
-                ids.append(node.as_py())
+                    own, keys, sets = group, [], []
+                keys.append(key.as_py())
                 sets.append(np.frombuffer(shingles.as_buffer(), np.uint64))
         yield links()
 
-    ordered = groups.select("hub", "part", "node", "shingles").repartition("hub", "part").sortWithinPartitions("hub", "part")
+    ordered = groups.select("hub", "part", "key", "shingles").repartition("hub", "part").sortWithinPartitions("hub", "part")
     return ordered.mapInArrow(compare, "a long, b long")
 
 
-def _groups(firsts: DataFrame) -> DataFrame:
-    """``hub``, ``part`` and ``node``: groups of bounded size in which all pairs with a common first n-gram meet.
+def _first_size(size: int, percent: int) -> int:
+    """How many of its rarest n-grams a set looks for partners with.
 
-    All sets that share an n-gram join the group of the smallest node among them, so a
-    cluster of copies is one group and not one for each n-gram.
+    One more than may be missing in a partner would do.  The further ones make any two
+    linked sets meet in ``_least_shared`` of them, which tells sets apart that only have
+    a passage in common.
     """
-    rows = firsts.select("node", "n_shingles", F.explode("first").alias("shingle"))
-    ends = rows.groupBy("shingle").agg(F.min("node").alias("hub"), F.max("node").alias("last")).filter("hub < last")
-    shared = settle(ends.select("shingle", "hub"), "shared-shingles")
-    members = settle(rows.join(shared, "shingle").select("hub", "node", "n_shingles").distinct(), "group-members")
-    sizes = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / GROUP_SIZE).alias("parts"), F.count("*").alias("n")).filter("n > 1")
-    own = F.pmod(F.xxhash64("node"), F.col("parts"))
+    return size - -(-percent * size // 100) + 1 + size // SPARE
+
+
+def _least_shared(size: Column, percent: int) -> Column:
+    """How many of its first n-grams a set shares with any set that it is linked to.
+
+    The partner may be smaller, down to ``percent`` of the size, and have fewer spare ones.
+    """
+    return 1 + F.floor(F.ceil(size * percent / 100) / SPARE)
+
+
+def _with_hubs(rows: DataFrame) -> DataFrame:
+    """The rows whose n-gram is in several sets, and as ``hub`` the smallest key of these."""
+    ends = rows.groupBy("shingle").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last")
+    return rows.join(settle(ends.select("shingle", "hub"), "shared-shingles"), "shingle")
+
+
+def _groups(sketches: DataFrame, percent: int) -> DataFrame:
+    """``hub``, ``part`` and ``key``: groups of bounded size in which all sets that may be linked meet.
+
+    All sets that share an n-gram join the group of the smallest key among them, so a
+    cluster of near copies is a few groups and not one for each n-gram.
+    """
+    rows = sketches.select("key", "n_shingles", F.explode("first").alias("shingle"))
+    shared = settle(_with_hubs(rows).drop("hub").distinct(), "shared-rows")
+    enough = shared.groupBy("key").agg(F.count("*").alias("n"), F.first("n_shingles").alias("size"))
+    able = settle(enough.filter(F.col("n") >= _least_shared(F.col("size"), percent)).select("key"), "linkable-sets")
+    members = settle(_with_hubs(shared.join(able, "key")).select("hub", "key", "n_shingles").distinct(), "group-members")
+    sizes = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / GROUP_SIZE).alias("parts"))
+    own = F.pmod(F.xxhash64("key"), F.col("parts"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.least(own, other) * F.col("parts") + F.greatest(own, other))
-    return members.join(sizes, "hub").select("hub", F.explode(pairs).alias("part"), "node")
+    return members.join(sizes, "hub").select("hub", F.explode(pairs).alias("part"), "key")
 
 
 def jaccard_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -185,35 +214,42 @@ def jaccard_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     smallest id reachable over links, the document's own included.
 
     Null, empty and blank texts have no n-grams and no links.  A row without id gets the
-    component of an equal set that has one, else null.  Rows that share an id count as
-    linked.  An empty table gives no rows.
+    component of an equal set that has one, else null.  Repeated rows land in one
+    component.  An empty table gives no rows.
     """
     texts = docs.select(F.col(id_column).cast("long").alias("node"), F.col("text").cast("binary").alias("text"))
     classes = docs.sparkSession.sparkContext.broadcast(frequency_classes(texts, words))
 
+    def key_of(shingles: np.ndarray) -> int | None:
+        return int(np.uint64(xxhash.xxh3_64_intdigest(shingles.tobytes())).view(np.int64)) if len(shingles) else None
+
     def sketch(batch: pa.RecordBatch) -> pa.RecordBatch:
         sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
-        first = [_in_order(own, classes.value)[: len(own) - -(-percent * len(own) // 100) + 1] for own in sets]
+        first = [_in_order(own, classes.value)[: _first_size(len(own), percent)].view(np.int64) for own in sets]
         columns = [
             batch.column("node"),
             pa.array([len(own) for own in sets], pa.int64()),
-            pa.array([xxhash.xxh3_128_digest(own.tobytes()) if len(own) else None for own in sets], pa.binary()),
-            pa.array([own.view(np.int64) for own in first], pa.list_(pa.int64())),
+            pa.array(map(key_of, sets), pa.int64()),
+            pa.array(first, pa.list_(pa.int64())),
         ]
-        return pa.RecordBatch.from_arrays(columns, ["node", "n_shingles", "digest", "first"])
+        return pa.RecordBatch.from_arrays(columns, ["node", "n_shingles", "key", "first"])
 
     def whole(batch: pa.RecordBatch) -> pa.RecordBatch:
-        sets = [shingle_set(text.as_py(), words).tobytes() for text in batch.column("text")]
-        return pa.RecordBatch.from_arrays([batch.column("node"), pa.array(sets, pa.binary())], ["node", "shingles"])
-
-    sketches = settle(map_texts(texts, sketch, "node long, n_shingles long, digest binary, first array<long>"), "shingle-sketches")
-    least = settle(sketches.filter("digest IS NOT NULL").groupBy("digest").agg(F.min("node").alias("least")), "equal-sets")
-    firsts = sketches.join(least, ["digest"]).filter("node = least")
-    groups = settle(_groups(firsts), "jaccard-groups")
-    sets = settle(map_texts(texts.join(groups.select("node").distinct(), "node", "left_semi"), whole, "node long, shingles binary"), "shingle-sets")
-    found = connected_components(_group_links(groups.join(sets, "node"), classes, percent))
-    labels = least.join(found, least.least == found.node, "left").select("digest", F.coalesce("component", "least").alias("component_id"))
+        sets = [shingle_set(text.as_py(), words) for text in batch.column("text")]
+        return pa.RecordBatch.from_arrays([pa.array(map(key_of, sets), pa.int64()), pa.array([own.tobytes() for own in sets], pa.binary())], ["key", "shingles"])
+
+    sketches = settle(map_texts(texts, sketch, "node long, n_shingles long, key long, first array<long>"), "shingle-sketches")
+    least = settle(sketches.filter("key IS NOT NULL").groupBy("key").agg(F.min("node").alias("least")), "equal-sets")
+    groups = settle(_groups(sketches.filter("key IS NOT NULL AND node IS NOT NULL"), percent), "jaccard-groups")
+    wanted = settle(groups.select("key").distinct().join(least, "key").select(F.col("least").alias("node")), "linkable-documents")
+    if wanted.count() <= BROADCAST_ROWS:
+        wanted = F.broadcast(wanted)
+    sets = settle(map_texts(texts.join(wanted, "node", "left_semi"), whole, "key long, shingles binary"), "shingle-sets")
+    found = connected_components(_group_links(groups.join(sets, "key"), classes, percent))
+    labels = least.join(found, least.key == found.node, "left").select("key", "least", F.coalesce("component", "key").alias("component"))
     labels = settle(labels, "jaccard-labels")
-    component = F.when(F.col("digest").isNull(), F.col("node")).otherwise(F.col("component_id"))
+    smallest = labels.groupBy("component").agg(F.min("least").alias("component_id"))
+    labels = settle(labels.join(smallest, "component").select("key", "component_id"), "jaccard-components")
+    component = F.when(F.col("key").isNull(), F.col("node")).otherwise(F.col("component_id"))
     kind = docs.schema[id_column].dataType
-    return sketches.join(labels, "digest", "left").select(F.col("node").cast(kind).alias(id_column), "n_shingles", component.cast(kind).alias("component_id"))
+    return sketches.join(labels, "key", "left").select(F.col("node").cast(kind).alias(id_column), "n_shingles", component.cast(kind).alias("component_id"))
