@@ -184,26 +184,30 @@ def _least_shared(size: Column, percent: int) -> Column:
 
 
 def _with_hubs(rows: DataFrame) -> DataFrame:
-    """The rows whose n-gram is in several sets, and as ``hub`` the smallest key of these."""
+    """The rows whose n-gram is in several sets, and as ``hub`` the smallest key of these.
+
+    The n-grams in several sets are far too many to broadcast in a large corpus.  The hint
+    keeps small tables to the same plan, so that trial runs show what a large one costs.
+    """
     ends = rows.groupBy("shingle").agg(F.min("key").alias("hub"), F.max("key").alias("last")).filter("hub < last")
-    return rows.join(settle(ends.select("shingle", "hub"), "shared-shingles"), "shingle")
+    return rows.join(settle(ends.select("shingle", "hub"), "shared-shingles").hint("merge"), "shingle")
 
 
-def _groups(sketches: DataFrame, percent: int) -> DataFrame:
+def _groups(sketches: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``hub``, ``part`` and ``key``: groups of bounded size in which all sets that may be linked meet.
 
     All sets that share an n-gram join the group of the smallest key among them, so a
     cluster of near copies is a few groups and not one for each n-gram.
     """
-    rows = sketches.select("key", "n_shingles", F.explode("first").alias("shingle"))
+    rows = sketches.select("key", F.explode("first").alias("shingle"))
     shared = settle(_with_hubs(rows).drop("hub").distinct(), "shared-rows")
-    enough = shared.groupBy("key").agg(F.count("*").alias("n"), F.first("n_shingles").alias("size"))
-    able = settle(enough.filter(F.col("n") >= _least_shared(F.col("size"), percent)).select("key"), "linkable-sets")
+    enough = shared.groupBy("key").agg(F.count("*").alias("n")).join(sizes, "key")
+    able = settle(enough.filter(F.col("n") >= _least_shared(F.col("n_shingles"), percent)).select("key", "n_shingles"), "linkable-sets")
     members = settle(_with_hubs(shared.join(able, "key")).select("hub", "key", "n_shingles").distinct(), "group-members")
-    sizes = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / GROUP_SIZE).alias("parts"))
+    parts = members.groupBy("hub").agg(F.ceil(F.sum("n_shingles") / GROUP_SIZE).alias("parts"))
     own = F.pmod(F.xxhash64("key"), F.col("parts"))
     pairs = F.transform(F.sequence(F.lit(0), F.col("parts") - 1), lambda other: F.least(own, other) * F.col("parts") + F.greatest(own, other))
-    return members.join(sizes, "hub").select("hub", F.explode(pairs).alias("part"), "key")
+    return members.join(parts, "hub").select("hub", F.explode(pairs).alias("part"), "key")
 
 
 def jaccard_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int = 80, id_column: str = "doc_id") -> DataFrame:
@@ -239,8 +243,8 @@ def jaccard_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
         return pa.RecordBatch.from_arrays([pa.array(map(key_of, sets), pa.int64()), pa.array([own.tobytes() for own in sets], pa.binary())], ["key", "shingles"])
 
     sketches = settle(map_texts(texts, sketch, "node long, n_shingles long, key long, first array<long>"), "shingle-sketches")
-    least = settle(sketches.filter("key IS NOT NULL").groupBy("key").agg(F.min("node").alias("least")), "equal-sets")
-    groups = settle(_groups(sketches.filter("key IS NOT NULL AND node IS NOT NULL"), percent), "jaccard-groups")
+    least = settle(sketches.filter("key IS NOT NULL").groupBy("key").agg(F.min("node").alias("least"), F.first("n_shingles").alias("n_shingles")), "equal-sets")
+    groups = settle(_groups(sketches.filter("key IS NOT NULL AND node IS NOT NULL"), least, percent), "jaccard-groups")
     wanted = settle(groups.select("key").distinct().join(least, "key").select(F.col("least").alias("node")), "linkable-documents")
     if wanted.count() <= BROADCAST_ROWS:
         wanted = F.broadcast(wanted)
