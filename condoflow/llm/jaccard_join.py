@@ -30,7 +30,7 @@ CELL_BITS, CHUNKS = 22, 64
 GROUP_SIZE = 4_000_000
 #: One further n-gram for so many of a set is compared before whole sets are.
 SPARE = 20
-#: Ids of 8 bytes that are sent to every executor at most; more are joined by a shuffle.
+#: Tables of up to so many short rows are sent to every executor; larger ones are joined by a shuffle.
 BROADCAST_ROWS = 2_000_000
 
 
@@ -193,6 +193,11 @@ def _with_hubs(rows: DataFrame) -> DataFrame:
     return rows.join(settle(ends.select("shingle", "hub"), "shared-shingles").hint("merge"), "shingle")
 
 
+def _small(table: DataFrame) -> DataFrame:
+    """The stored table, broadcast in joins if it has few rows."""
+    return F.broadcast(table) if table.count() <= BROADCAST_ROWS else table
+
+
 def _groups(sketches: DataFrame, sizes: DataFrame, percent: int) -> DataFrame:
     """``hub``, ``part`` and ``key``: groups of bounded size in which all sets that may be linked meet.
 
@@ -246,10 +251,8 @@ def jaccard_components(docs: DataFrame, words: int = SHINGLE_WORDS, percent: int
     least = settle(sketches.filter("key IS NOT NULL").groupBy("key").agg(F.min("node").alias("least"), F.first("n_shingles").alias("n_shingles")), "equal-sets")
     groups = settle(_groups(sketches.filter("key IS NOT NULL AND node IS NOT NULL"), least, percent), "jaccard-groups")
     wanted = settle(groups.select("key").distinct().join(least, "key").select(F.col("least").alias("node")), "linkable-documents")
-    if wanted.count() <= BROADCAST_ROWS:
-        wanted = F.broadcast(wanted)
-    sets = settle(map_texts(texts.join(wanted, "node", "left_semi"), whole, "key long, shingles binary"), "shingle-sets")
-    found = connected_components(_group_links(groups.join(sets, "key"), classes, percent))
+    sets = map_texts(texts.join(_small(wanted), "node", "left_semi"), whole, "key long, shingles binary")
+    found = connected_components(_group_links(sets.join(_small(groups), "key"), classes, percent))
     labels = least.join(found, least.key == found.node, "left").select("key", "least", F.coalesce("component", "key").alias("component"))
     labels = settle(labels, "jaccard-labels")
     smallest = labels.groupBy("component").agg(F.min("least").alias("component_id"))
