@@ -92,9 +92,8 @@ def main(argv: list[str] | None = None) -> int:
             print(f"{name}: {n} rows stored")
     else:
         from condoflow.sources.inbox import inbox_folder_stream
-        from condoflow.streaming.clearing import ClearingInboxLoader
-        from condoflow.streaming.inbox_loader import InboxLoader
-        from condoflow.streaming.runner import start_inbox_stream
+        from condoflow.streaming.clearing import ClearingInboxLoader, FolderInboxLoader
+        from condoflow.streaming.runner import drain, start_inbox_stream
 
         if not (args.inbox and args.checkpoint):
             raise SystemExit("stream needs --inbox and --checkpoint")
@@ -103,11 +102,11 @@ def main(argv: list[str] | None = None) -> int:
         if args.failed:
             loader = ClearingInboxLoader(wh, args.inbox, args.archive, args.failed, route=args.route)
         else:
-            loader = InboxLoader(wh, route=args.route)
-        query = start_inbox_stream(
-            source, loader, args.checkpoint, available_now=args.once, processing_time=None if args.once else "30 seconds"
-        )
-        query.awaitTermination()
+            loader = FolderInboxLoader(wh, args.inbox, route=args.route)
+        if args.once:
+            drain(source, loader, args.checkpoint)
+        else:
+            start_inbox_stream(source, loader, args.checkpoint, available_now=False, processing_time="30 seconds").awaitTermination()
     if existing is None:
         spark.stop()
     return 0

@@ -8,8 +8,8 @@ Layout under ``root``::
 Everything lives in storage, so tables outlive the session that made them and
 any later session (or cluster) sees the same state; no metastore is needed.
 
-* A load writes its own ``_load_id`` partition with dynamic partition
-  overwrite, so running the same load again replaces, never duplicates.
+* A load overwrites its own ``_load_id`` folder, so running the same load again
+  replaces, never duplicates, also when it has no rows any more.
 * The ledger keeps, per table, whether it exists and the last key issued.
   ``max(key)`` would hand out a deleted key again; the ledger never goes back
   except on an explicit reset (drop, recreate, truncate).
@@ -21,6 +21,7 @@ One writer per table is assumed, as with any Parquet table.
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -79,6 +80,11 @@ class Warehouse:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
+    def load_path(self, name: str, load_id: str) -> str:
+        """The folder of one load, its name escaped as partition folders are."""
+        escaped = re.sub(r"""[\x00-\x1f\x7f"#%'*/:=?\\{\[\]^]""", lambda m: f"%{ord(m[0]):02X}", load_id)
+        return f"{self.path(name)}/{LOAD_ID}={escaped}"
+
     def read(self, name: str, exclude_load: str | None = None) -> DataFrame:
         """All stored rows of ``name`` (optionally leaving out one load)."""
         ent = entity(name)
@@ -210,13 +216,7 @@ class Warehouse:
 
     def write_load(self, name: str, df: DataFrame, load_id: str) -> None:
         """Store ``df`` as load ``load_id`` of ``name``, replacing an earlier run of that load."""
-        (
-            self._conform(name, df, load_id)
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(LOAD_ID)
-            .parquet(self.path(name))
-        )
+        self._conform(name, df, load_id).drop(LOAD_ID).write.mode("overwrite").parquet(self.load_path(name, load_id))
 
     def rewrite_loads(self, name: str, df: DataFrame, emptied: list[str]) -> None:
         """Replace the loads that ``df`` has rows of, by its ``_load_id``, and empty ``emptied``.
@@ -233,7 +233,7 @@ class Warehouse:
             .parquet(self.path(name))
         )
         for load_id in emptied:
-            self.read(name).drop(LOAD_ID).limit(0).write.mode("overwrite").parquet(f"{self.path(name)}/{LOAD_ID}={load_id}")
+            self.read(name).drop(LOAD_ID).limit(0).write.mode("overwrite").parquet(self.load_path(name, load_id))
 
     def replace_all(self, name: str, df: DataFrame, load_id: str | None = None) -> None:
         """Replace the whole table with ``df`` (which must not read this table lazily)."""

@@ -9,6 +9,7 @@ from condoflow.functions.lineage import decoded_file_name
 from condoflow.model import TRANSACOES, Entity
 from condoflow.operators.conform import conform_records
 from condoflow.sources import inbox
+from condoflow.sources.folders import folder_files
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -28,11 +29,14 @@ def tag_source_file(df: DataFrame) -> DataFrame:
 
 
 def lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
-    """Per file in ``folder``: base name and lines after the header (split at LF)."""
+    """Per file in ``folder``: base name and lines after the header (split at LF).
+
+    A file without a byte has no line, but a row.
+    """
     lines = tag_source_file(spark.read.option("lineSep", "\n").text(folder))
-    return lines.groupBy("arquivo").agg(
-        F.greatest(F.count(F.lit(1)) - 1, F.lit(0)).cast("bigint").alias("linhas")
-    )
+    counts = lines.groupBy("arquivo").agg((F.count(F.lit(1)) - 1).cast("bigint").alias("linhas"))
+    files = folder_files(spark, folder).select("arquivo")
+    return files.join(counts, "arquivo", "left").select("arquivo", F.coalesce("linhas", F.lit(0).cast("bigint")).alias("linhas"))
 
 
 def csv_file_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int) -> DataFrame:

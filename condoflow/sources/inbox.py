@@ -35,7 +35,8 @@ INBOX_SCHEMA = T.StructType(
 
 # One field after its comma.  Quotes count only where a field starts with one and
 # its closing quote ends it; anywhere else a quote is text.
-_FIELD = ',("[^"]*(?:""[^"]*)*"(?=,|\\z)|[^,]*)'
+# Possessive groups keep the match from nesting once for every doubled quote.
+_FIELD = ',("[^"]*+(?:""[^"]*+)*+"(?=,|\\z)|[^,]*)'
 
 # Header routing: the first rule whose column the header contains wins.
 HEADER_RULES = (
@@ -64,13 +65,19 @@ def inbox_folder_stream(
     )
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return (
-        reader.load(folder)
-        .select(
-            decoded_file_name().alias("arquivo"),
-            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("chegada"),
-            F.col("value").alias("conteudo"),
-        )
+    return _file_rows(reader.load(folder))
+
+
+def read_inbox_files(spark: SparkSession, paths: list[str]) -> DataFrame:
+    """The named CSV files, one row per file."""
+    return _file_rows(spark.read.format("text").option("wholetext", True).load(paths))
+
+
+def _file_rows(texts: DataFrame) -> DataFrame:
+    return texts.select(
+        decoded_file_name().alias("arquivo"),
+        F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("chegada"),
+        F.col("value").alias("conteudo"),
     )
 
 

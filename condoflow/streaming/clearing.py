@@ -1,76 +1,90 @@
-"""Clear a watched inbox folder: loaded files move to one folder, failed ones to another.
+"""Load a watched folder completely, and clear it: loaded files to one folder, failed ones to another.
+
+A file source passes over files that are empty when it lists the folder, and does not come
+back when they are filled later.  ``FolderInboxLoader`` takes these files itself, once they
+have not changed for a while.
 
 Files that belong to no table, or repeat a name, stay in the inbox.  A file moves only after
-its rows or its quarantine record are stored.  When a stream stops between storing and
-moving, the repeated micro-batch stores nothing and moves what is left.  The three
-folders must lie on one file system that renames files in one step.
+its rows or its quarantine record are stored.  The load audit is the list of what is to be
+moved: when a stream stops between two moves, its next micro-batch moves the rest.  The
+three folders must lie on one file system that renames files in one step.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-from py4j.java_gateway import JavaObject
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from condoflow.functions.lineage import decoded_file_name
-from condoflow.plans.warehouse import LOAD_ID, Warehouse
-from condoflow.sources.inbox import INBOX_SCHEMA
+from condoflow.plans.warehouse import Warehouse
+from condoflow.sources.folders import folder_files, hadoop_path
+from condoflow.sources.inbox import INBOX_SCHEMA, read_inbox_files
 from condoflow.streaming.inbox_loader import AUDIT, AUDIT_SCHEMA, InboxLoader, read_aux
 
+#: A file that the source passed over is taken when it has not changed for so many seconds.
+QUIET_SECONDS = 600
 
-def _path(spark: SparkSession, *parts: str) -> tuple[JavaObject, JavaObject]:
-    """A path and its file system."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(*parts)
-    return path, path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
 
+class FolderInboxLoader(InboxLoader):
+    """An ``InboxLoader`` for the files of folder ``inbox`` that leaves none of them out."""
 
-def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
-    """(name, modification time in ms) of files without a byte, which Spark's file sources skip."""
-    path, fs = _path(spark, folder)
-    listed = fs.listStatusIterator(path)
-    while listed.hasNext():
-        status = listed.next()
-        name = status.getPath().getName()
-        if status.isFile() and status.getLen() == 0 and name[0] not in "._":
-            yield name, status.getModificationTime()
+    def __init__(self, warehouse: Warehouse, inbox: str, quiet_seconds: int = QUIET_SECONDS, **options: str):
+        super().__init__(warehouse, **options)
+        self.inbox = inbox
+        self.quiet_seconds = quiet_seconds
+
+    def _passed_over(self, load_id: str, drained: bool) -> DataFrame:
+        """Unchanged files without an audit row that the source will not deliver.
+
+        It delivers the oldest files first, so until it is drained these are the ones older
+        than the newest file of an earlier load.
+        """
+        audit = read_aux(self.wh, AUDIT, AUDIT_SCHEMA, exclude_load=load_id)
+        latest = F.current_timestamp().cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(self.quiet_seconds))
+        files = folder_files(self.wh.spark, self.inbox).where(F.col("chegada") <= latest)
+        if not drained:
+            newest = audit.agg(F.max("chegada")).first()[0]
+            files = files.where(F.col("chegada") < F.lit(newest))
+        files = files.join(audit.select("arquivo"), "arquivo", "left_anti").collect()
+        empty = self.wh.spark.createDataFrame([(f.arquivo, f.chegada, "") for f in files if not f.tamanho], INBOX_SCHEMA)
+        filled = [str(hadoop_path(self.wh.spark, self.inbox, f.arquivo)[0]) for f in files if f.tamanho]
+        return empty.unionByName(read_inbox_files(self.wh.spark, filled)) if filled else empty
 
+    def process(self, batch: DataFrame, load_id: str) -> None:
+        super().process(batch.select(*INBOX_SCHEMA.names).unionByName(self._passed_over(load_id, drained=False)), load_id)
 
-def folder_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """(arquivo, tamanho) of every file in ``folder``; contents are not read."""
-    path, fs = _path(spark, folder)
-    fs.mkdirs(path)
-    empty = spark.createDataFrame([(name, 0) for name, _ in empty_files(spark, folder)], "arquivo string, tamanho long")
-    files = spark.read.format("binaryFile").load(folder)
-    return files.select(decoded_file_name().alias("arquivo"), F.col("length").alias("tamanho")).unionByName(empty)
+    def finish(self) -> None:
+        load_id = f"{self.stream_id}-rest-{uuid.uuid4().hex}"
+        rest = self._passed_over(load_id, drained=True)
+        if not rest.isEmpty():
+            super().process(rest, load_id)
 
 
-class ClearingInboxLoader(InboxLoader):
-    """An ``InboxLoader`` for the files of folder ``inbox`` that moves them once they are settled."""
+class ClearingInboxLoader(FolderInboxLoader):
+    """A ``FolderInboxLoader`` that moves the files out of the inbox once they are settled."""
 
     def __init__(self, warehouse: Warehouse, inbox: str, loaded: str, failed: str, **options: str):
-        super().__init__(warehouse, **options)
-        self.inbox = inbox
+        super().__init__(warehouse, inbox, **options)
         self.folders = {"loaded": loaded, "quarantined": failed}
         for folder in self.folders.values():
-            path, fs = _path(warehouse.spark, folder)
+            path, fs = hadoop_path(warehouse.spark, folder)
             fs.mkdirs(path)
 
     def process(self, batch: DataFrame, load_id: str) -> None:
-        spark = self.wh.spark
-        empty = spark.createDataFrame(list(empty_files(spark, self.inbox)), "arquivo string, ms long")
-        empty = empty.select("arquivo", F.timestamp_millis("ms").cast("timestamp_ntz").alias("chegada"), F.lit("").alias("conteudo"))
-        super().process(batch.select(*INBOX_SCHEMA.names).unionByName(empty), load_id)
-        self._clear(load_id)
-
-    def _clear(self, load_id: str) -> None:
-        """Move the files of one micro-batch; their number is bounded by the stream's trigger."""
-        settled = read_aux(self.wh, AUDIT, AUDIT_SCHEMA).where(F.col(LOAD_ID) == load_id)
-        for row in settled.where(F.col("status") != "ignored").select("arquivo", "status").toLocalIterator():
-            source, fs = _path(self.wh.spark, self.inbox, row["arquivo"])
-            target, _ = _path(self.wh.spark, self.folders[row["status"]], row["arquivo"])
-            if not fs.exists(source):
-                continue  # moved before the stream stopped
+        super().process(batch, load_id)
+        self._clear()
+
+    def finish(self) -> None:
+        super().finish()
+        self._clear()
+
+    def _clear(self) -> None:
+        """Move every settled file that still lies in the inbox as it was when it was read."""
+        settled = read_aux(self.wh, AUDIT, AUDIT_SCHEMA).where(F.col("status") != "ignored")
+        there = folder_files(self.wh.spark, self.inbox).join(settled, ["arquivo", "chegada"])
+        for row in there.select("arquivo", "status").toLocalIterator():
+            source, fs = hadoop_path(self.wh.spark, self.inbox, row["arquivo"])
+            target, _ = hadoop_path(self.wh.spark, self.folders[row["status"]], row["arquivo"])
             if fs.exists(target) or not fs.rename(source, target):
                 raise FileExistsError(f"cannot move {source} to {target}")

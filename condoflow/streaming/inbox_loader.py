@@ -20,9 +20,9 @@ children, and each file is either appended whole or quarantined whole:
    in three set-based passes.
 4. Keys continue after the last key issued, in file then line order.
 
-Writes are replay-safe: every table gets one ``_load_id`` partition per
-micro-batch (named after the id in the stream's checkpoint and the batch) written
-with dynamic partition overwrite, and all reads of stored state leave the
+Writes are replay-safe: every table gets one ``_load_id`` folder per
+micro-batch (named after the id in the stream's checkpoint and the batch) that a
+repeated run overwrites, and all reads of stored state leave the
 current load out.  Running a batch again therefore rewrites the same rows
 with the same keys.  The audit is written last, and a batch that has one is not
 run again, so later updates and deletes stay.
@@ -112,13 +112,8 @@ def read_aux(wh: Warehouse, name: str, schema: T.StructType, exclude_load: str |
 
 
 def write_aux(wh: Warehouse, name: str, df: DataFrame, load_id: str) -> None:
-    (
-        df.withColumn(LOAD_ID, F.lit(load_id))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(LOAD_ID)
-        .parquet(wh.path(name))
-    )
+    """Store ``df`` as what load ``load_id`` adds to ``name``, in place of what an earlier run of it added."""
+    df.write.mode("overwrite").parquet(wh.load_path(name, load_id))
 
 
 def audit_table(wh: Warehouse) -> DataFrame:
@@ -168,6 +163,9 @@ class InboxLoader:
             _log.exception("inbox batch %s failed", batch_id)
             raise
 
+    def finish(self) -> None:
+        """Called when the stream has delivered all that it found."""
+
     # ------------------------------------------------------------ files
 
     def _files(self, batch: DataFrame, load_id: str) -> DataFrame:
@@ -271,7 +269,7 @@ class InboxLoader:
 
     def _has_load(self, name: str, load_id: str) -> bool:
         """Whether an earlier run of this load stored rows in ``name``."""
-        return path_exists(self.wh.spark, f"{self.wh.path(name)}/{LOAD_ID}={load_id}")
+        return path_exists(self.wh.spark, self.wh.load_path(name, load_id))
 
     # ------------------------------------------------------------ verdicts
 
@@ -379,7 +377,7 @@ class InboxLoader:
             wh.write_load(ent.name, rows.select(*row_columns(ent, key)), load_id)
 
         # Quarantined files: every line with its reasons, the header as line 1.
-        if totals["_rejected_files"] > 0:
+        if totals["_rejected_files"] > 0 or self._has_load(QUARANTINE, load_id):
             rejected = files.where(F.col("_verdict") == "rejected")
             header_rows = rejected.select(
                 "arquivo", "chegada", "tabela", F.lit(1).cast("int").alias("linha"),

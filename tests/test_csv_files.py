@@ -14,8 +14,9 @@ def test_lineage_gives_decoded_base_names(spark, scratch):
     _write(folder, "condominios lote 1.csv", "nome,endereco\na,b\r\nc,d\r\n")
     _write(folder, "transacoes+extra%20.csv", "h\n")
     _write(folder, "moradores_ç.csv", "h\n1\n\n2")
+    _write(folder, "vazio.csv", "")
     got = {r.arquivo: r.linhas for r in csv_files.lines_per_file(spark, folder).collect()}
-    assert got == {"condominios lote 1.csv": 2, "transacoes+extra%20.csv": 0, "moradores_ç.csv": 3}
+    assert got == {"condominios lote 1.csv": 2, "transacoes+extra%20.csv": 0, "moradores_ç.csv": 3, "vazio.csv": 0}
 
 
 def test_positional_stream_source(spark, scratch):

@@ -11,8 +11,9 @@ from condoflow.plans.quarantine_retry import lines_to_correct, retry_quarantined
 from condoflow.plans.warehouse import Warehouse
 from condoflow.sources.inbox import inbox_folder_stream, inbox_table_stream
 from condoflow.streaming import inbox_reports
-from condoflow.streaming.clearing import ClearingInboxLoader, folder_contents
-from condoflow.streaming.inbox_loader import InboxLoader
+from condoflow.sources.folders import folder_files
+from condoflow.streaming.clearing import ClearingInboxLoader, FolderInboxLoader
+from condoflow.streaming.inbox_loader import InboxLoader, audit_table
 from condoflow.streaming.runner import drain
 from helpers import CO_SCHEMA, INBOX_SCHEMA, m, ts
 
@@ -47,7 +48,7 @@ def test_settled_files_leave_the_inbox(spark, warehouse, scratch):
     expected = [{name: len(texts[name]) for name in names} for names in places]
 
     def lying():
-        return [{r.arquivo: r.tamanho for r in folder_contents(spark, f).collect()} for f in folders]
+        return [{r.arquivo: r.tamanho for r in folder_files(spark, f).collect()} for f in folders]
 
     assert lying() == expected
 
@@ -60,6 +61,37 @@ def test_settled_files_leave_the_inbox(spark, warehouse, scratch):
     assert warehouse.table("condominios").count() == 2
 
 
+def test_a_file_filled_after_it_was_listed_is_loaded_later(spark, warehouse, scratch):
+    # Made-up deliveries; the second file is created first and filled after the batch has listed the folder.
+    inbox = f"{scratch}/inbox"
+    os.makedirs(inbox)
+
+    def write(name, text, age):
+        with open(f"{inbox}/{name}", "w", encoding="utf-8") as out:
+            out.write(text)
+        os.utime(f"{inbox}/{name}", (1_700_000_000 - age, 1_700_000_000 - age))
+
+    class Loader(FolderInboxLoader):
+        def process(self, batch, load_id):
+            if not os.path.getsize(f"{inbox}/condominios_2.csv"):
+                write("condominios_2.csv", "nome,endereco\nLua,Rua\n", 5)
+            super().process(batch, load_id)
+
+    quotes = '""' * 200_000
+    write("condominios_1.csv", f'nome,endereco\nSol,"{quotes}"\n', 9)
+    write("condominios_2.csv", "", 8)
+    write("vazio.csv", "", 7)
+    write("condominios_3.csv", "nome,endereco\nMar,Rua\n", 3)
+    write("moradores_4.csv", "", -(10**9))
+    for _ in range(2):
+        drain(inbox_folder_stream(spark, inbox, 2), Loader(warehouse, inbox), f"{scratch}/checkpoint")
+    audit = sorted((r.arquivo, r.status, r.carregados) for r in audit_table(warehouse).collect())
+    # The last file has not been quiet for long enough to tell that it stays empty.
+    assert audit == [("condominios_1.csv", "loaded", 1), ("condominios_2.csv", "loaded", 1), ("condominios_3.csv", "loaded", 1), ("vazio.csv", "ignored", 0)]
+    stored = {r.nome: r.endereco for r in warehouse.table("condominios").collect()}
+    assert stored == {"Solar": "Rua A", "Sol": '"' * 200_000, "Lua": "Rua", "Mar": "Rua"}
+
+
 def _deliveries(spark):
     # Made-up deliveries: each file set aside has good lines too.
     return spark.createDataFrame(
