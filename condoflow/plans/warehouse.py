@@ -97,6 +97,10 @@ class Warehouse:
             df = df.where(F.col(LOAD_ID) != F.lit(exclude_load))
         return df
 
+    def load_rows(self, name: str, load_id: str) -> DataFrame:
+        """The rows that one load stored in ``name``."""
+        return self.read(name).where(F.col(LOAD_ID) == load_id)
+
     def table(self, name: str) -> DataFrame:
         """Public columns only: bookkeeping columns start with an underscore."""
         df = self.read(name)
