@@ -1,14 +1,15 @@
 """Report jobs over the producer extracts in a folder.
 
 Each job takes a session and the folder holding the extracts and returns a
-lazy DataFrame; nothing runs until the caller writes or collects it.
+DataFrame.  Jobs that look up properties, residents or condominiums store these
+lookups at once; the rest runs when the caller writes or collects the result.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from condoflow.operators import current, joins, ordering, overviews, reports
+from condoflow.operators import current, joins, ordering, overviews, reports, statements
 from condoflow.session import new_run_dir
 from condoflow.sources.extracts import read_extract
 
@@ -110,3 +111,22 @@ def condominium_overview(spark: SparkSession, base_dir: str) -> DataFrame:
 def monthly_totals_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
     """How each business month's total moved with late arrivals and corrections."""
     return overviews.monthly_totals_as_known(_t(spark, base_dir, "transacoes"))
+
+
+def _stored(df: DataFrame, out_dir: str | None, label: str) -> DataFrame:
+    out_dir = out_dir or new_run_dir(df.sparkSession, label)
+    df.write.mode("overwrite").parquet(out_dir)
+    return df.sparkSession.read.parquet(out_dir)
+
+
+def condominium_statements(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Statements of account, stored in order so that reading one condominium's skips the other files."""
+    names = ("transacoes", "imoveis", "condominios")
+    found = statements.condominium_statements(*[_t(spark, base_dir, name) for name in names])
+    place = ("condominio_id", "posicao")
+    return _stored(found.repartitionByRange(*place).sortWithinPartitions(*place), out_dir, "statements")
+
+
+def publish_dashboard_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The drill-down totals, written for analysis tools in place of earlier ones."""
+    return _stored(statements.dashboard_totals(_t(spark, base_dir, "transacoes"), _t(spark, base_dir, "imoveis")), out_dir, "dashboard")
