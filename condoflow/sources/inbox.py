@@ -1,23 +1,20 @@
-"""The CSV inbox: delivery files as rows of (arquivo, chegada, conteudo).
+"""The CSV inbox: delivery files as whole texts or as scanned lines.
 
-A delivery file is small next to the data as a whole, so a file is handled as
-one row holding its text.  The same shape comes from three places:
+An inbox register holds a file as one row of (arquivo, chegada, conteudo), in a table
+(``read_inbox_table``) or landing as Parquet files (``inbox_table_stream``).  A watched
+folder of CSV files is scanned line by line (``inbox_folder_stream``), so that many tasks
+share a large file; ``numbered_lines`` finds each line's number in its file.
 
-* an inbox register already in a table (``read_inbox_table``);
-* a watched folder of CSV files (``inbox_folder_stream``: the text source in
-  whole-file mode, name and modification time from the file metadata);
-* a register landing as Parquet files (``inbox_table_stream``).
-
-From that row everything is built-in column work: lines are split at LF with
-one trailing CR dropped, the first line is the header, and each data line is
-one record numbered ``linha`` (the header is line 1).  Fields split at commas
+From there everything is built-in column work: lines end at LF with one trailing CR
+dropped, the first line is the header, and each data line is one record numbered
+``linha`` (the header is line 1).  Fields split at commas
 outside double quotes; a quoted field loses its quotes and doubled quotes
 become one.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -54,33 +51,54 @@ def read_inbox_table(spark: SparkSession, path: str) -> DataFrame:
 def inbox_folder_stream(
     spark: SparkSession, folder: str, max_files_per_trigger: int, archive_dir: str | None = None
 ) -> DataFrame:
-    """Watch ``folder`` for CSV deliveries; one row per new file.
+    """Watch ``folder`` for CSV deliveries; one row per line of each new file, as ``scanned_lines``.
 
     With ``archive_dir``, files the stream has committed are moved there by
     the file source itself (``cleanSource=archive``), so the inbox only holds
     what is still to be read; the load audit stays the record of each file.
     """
-    reader = spark.readStream.format("text").option("wholetext", True).option(
-        "maxFilesPerTrigger", max_files_per_trigger
-    )
+    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
-    return _file_rows(reader.load(folder))
+    return scanned_lines(reader.load(folder))
 
 
 def read_inbox_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """The named CSV files, one row per file."""
-    return _file_rows(spark.read.format("text").option("wholetext", True).load(paths))
+    """The lines of the named CSV files, as ``scanned_lines``."""
+    return scanned_lines(spark.read.format("text").option("lineSep", "\n").load(paths))
 
 
-def _file_rows(texts: DataFrame) -> DataFrame:
-    return texts.select(
+def scanned_lines(lines: DataFrame) -> DataFrame:
+    """File, arrival, start of the file split (``_block``) and text of each line of a text scan."""
+    return lines.select(
         decoded_file_name().alias("arquivo"),
         F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("chegada"),
-        F.col("value").alias("conteudo"),
+        F.col("_metadata.file_block_start").alias("_block"),
+        F.regexp_replace("value", "\r\\z", "").alias("_line"),
     )
 
 
+def numbered_lines(scanned: DataFrame) -> DataFrame:
+    """Add ``linha``, each line's number in its file, to stored scanned lines.
+
+    ``_id`` rises by one from line to line of a split.  So a line's number is its distance
+    from the first of its split, after the lines of the splits before it: one row for each
+    split is all that is put in order, wherever the files were split.
+    """
+    splits = scanned.groupBy("arquivo", "chegada", "_block").agg(F.min("_id").alias("_first"), F.count("*").alias("_n"))
+    before = Window.partitionBy("arquivo", "chegada").orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    numbered = scanned.join(splits, ["arquivo", "chegada", "_block"])
+    return numbered.withColumn("linha", (F.col("_before") + F.col("_id") - F.col("_first") + 1).cast("int"))
+
+
+def lines_of_texts(files: DataFrame) -> DataFrame:
+    """Each file's columns but its text with ``linha`` and ``_line``; an empty file has one row with nulls."""
+    kept = [c for c in files.columns if c != "conteudo"]
+    lines = files.select(*kept, F.posexplode_outer(split_lines(F.col("conteudo"))).alias("_pos", "_line"))
+    return lines.select(*kept, (F.col("_pos") + 1).alias("linha"), "_line")
+
+
 def inbox_table_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream an inbox register landing as Parquet files in ``folder``.
 
@@ -143,7 +161,11 @@ def split_lines(conteudo: Column) -> Column:
 
 def header_names(lines: Column) -> Column:
     """Column names of the header line, split at commas, exactly as written."""
-    return F.split(F.coalesce(F.try_element_at(lines, F.lit(1)), F.lit("")), ",", -1)
+    return names_in(F.try_element_at(lines, F.lit(1)))
+
+
+def names_in(header_line: Column) -> Column:
+    return F.split(F.coalesce(header_line, F.lit("")), ",", -1)
 
 
 def with_lines(files: DataFrame) -> DataFrame:

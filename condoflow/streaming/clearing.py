@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from condoflow.plans.warehouse import Warehouse
@@ -33,8 +33,9 @@ class FolderInboxLoader(InboxLoader):
         super().__init__(warehouse, **options)
         self.inbox = inbox
         self.quiet_seconds = quiet_seconds
+        self.drained = False
 
-    def _passed_over(self, load_id: str, drained: bool) -> DataFrame:
+    def _passed_over(self, load_id: str) -> list[Row]:
         """Unchanged files without an audit row that the source will not deliver.
 
         It delivers the oldest files first, so until it is drained these are the ones older
@@ -43,22 +44,26 @@ class FolderInboxLoader(InboxLoader):
         audit = read_aux(self.wh, AUDIT, AUDIT_SCHEMA, exclude_load=load_id)
         latest = F.current_timestamp().cast("timestamp_ntz") - F.make_dt_interval(secs=F.lit(self.quiet_seconds))
         files = folder_files(self.wh.spark, self.inbox).where(F.col("chegada") <= latest)
-        if not drained:
+        if not self.drained:
             newest = audit.agg(F.max("chegada")).first()[0]
             files = files.where(F.col("chegada") < F.lit(newest))
-        files = files.join(audit.select("arquivo"), "arquivo", "left_anti").collect()
-        empty = self.wh.spark.createDataFrame([(f.arquivo, f.chegada, "") for f in files if not f.tamanho], INBOX_SCHEMA)
-        filled = [str(hadoop_path(self.wh.spark, self.inbox, f.arquivo)[0]) for f in files if f.tamanho]
-        return empty.unionByName(read_inbox_files(self.wh.spark, filled)) if filled else empty
-
-    def process(self, batch: DataFrame, load_id: str) -> None:
-        super().process(batch.select(*INBOX_SCHEMA.names).unionByName(self._passed_over(load_id, drained=False)), load_id)
+        return files.join(audit.select("arquivo"), "arquivo", "left_anti").collect()
+
+    def _lines(self, batch: DataFrame, load_id: str, name: str = "lines") -> DataFrame:
+        lines, rest = super()._lines(batch, load_id, name), self._passed_over(load_id)
+        empty = [(f.arquivo, f.chegada, "") for f in rest if not f.tamanho]
+        if empty:
+            lines = lines.unionByName(super()._lines(self.wh.spark.createDataFrame(empty, INBOX_SCHEMA), load_id, f"{name}-empty"))
+        filled = [str(hadoop_path(self.wh.spark, self.inbox, f.arquivo)[0]) for f in rest if f.tamanho]
+        if filled:
+            lines = lines.unionByName(super()._lines(read_inbox_files(self.wh.spark, filled), load_id, f"{name}-filled"))
+        return lines
 
     def finish(self) -> None:
-        load_id = f"{self.stream_id}-rest-{uuid.uuid4().hex}"
-        rest = self._passed_over(load_id, drained=True)
-        if not rest.isEmpty():
-            super().process(rest, load_id)
+        self.drained, load_id = True, f"{self.stream_id}-rest-{uuid.uuid4().hex}"
+        if self._passed_over(load_id):
+            self.process(self.wh.spark.createDataFrame([], INBOX_SCHEMA), load_id)
+        self.drained = False
 
 
 class ClearingInboxLoader(FolderInboxLoader):

@@ -1,6 +1,7 @@
 """The inbox stream loader: route, validate, key and append delivery files.
 
-Each micro-batch is a set of delivery files (arquivo, chegada, conteudo).
+Each micro-batch is a set of delivery files: whole texts (arquivo, chegada, conteudo), or
+the lines that tasks scanned from parts of the files, for files larger than a task can hold.
 Files are settled in arrival order (chegada, then arquivo), parents before
 children, and each file is either appended whole or quarantined whole:
 
@@ -28,7 +29,7 @@ with the same keys.  The audit is written last, and a batch that has one is not
 run again, so later updates and deletes stay.
 
 Only tables with a short row per file, without its text, are ordered in a single
-window.  File texts are split into lines once, in parallel, and joined back by file.
+window.  Lines are stored once, one row each, and meet the verdict of their file by its ``_row``.
 """
 
 from __future__ import annotations
@@ -168,16 +169,29 @@ class InboxLoader:
 
     # ------------------------------------------------------------ files
 
-    def _files(self, batch: DataFrame, load_id: str) -> DataFrame:
-        seen = read_aux(self.wh, AUDIT, AUDIT_SCHEMA, exclude_load=load_id).select("arquivo").distinct()
+    def _lines(self, batch: DataFrame, load_id: str, name: str = "lines") -> DataFrame:
+        """The batch's lines, stored: ``_row`` (the file), arquivo, chegada, _digest, linha and _line."""
+        if "conteudo" not in batch.columns:
+            scanned = self._stage(batch.withColumn("_id", F.monotonically_increasing_id()), load_id, name)
+            # Names are unique in a folder.  Numbers below zero keep apart from those of texts.
+            row = F.xxhash64("arquivo").bitwiseOR(F.lit(-(1 << 63)))
+            return inbox.numbered_lines(scanned).select(row.alias("_row"), "arquivo", "chegada", F.lit("").alias("_digest"), "linha", "_line")
+        texts = batch.select(
+            F.monotonically_increasing_id().alias("_row"), "arquivo", "chegada", F.sha2("conteudo", 256).alias("_digest"), "conteudo"
+        )
+        # Dealt out line by line, so that one large file is not left to one task.
         spread = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        texts = batch.select("arquivo", "chegada", "conteudo").repartition(spread)
-        texts = inbox.with_lines(texts).withColumn("_digest", F.sha2("conteudo", 256)).drop("conteudo")
-        texts = self._stage(texts.withColumn("_row", F.monotonically_increasing_id()), load_id, "lines")
+        return self._stage(inbox.lines_of_texts(texts).repartition(spread), load_id, name)
+
+    def _files(self, lines: DataFrame, load_id: str) -> DataFrame:
+        seen = read_aux(self.wh, AUDIT, AUDIT_SCHEMA, exclude_load=load_id).select("arquivo").distinct()
+        texts = lines.groupBy("_row", "arquivo", "chegada", "_digest").agg(
+            inbox.names_in(F.max(F.when(F.col("linha") == 1, F.col("_line")))).alias("header"),
+            F.greatest(F.max("linha") - 1, F.lit(0)).alias("registros"),
+        )
         first_in_batch = Window.partitionBy("arquivo").orderBy("chegada", "_digest")
         files = (
-            texts.drop("_lines")
-            .withColumn("_rn", F.row_number().over(first_in_batch))
+            texts.withColumn("_rn", F.row_number().over(first_in_batch))
             .join(seen.withColumn("_seen", F.lit(True)), "arquivo", "left")
             .withColumn("_ord", F.row_number().over(Window.orderBy("chegada", "arquivo", "_rn")))
         )
@@ -208,19 +222,21 @@ class InboxLoader:
         )
         return self._stage(files, load_id, "files")
 
-    def _with_lines(self, files: DataFrame, load_id: str) -> DataFrame:
-        """Give files their lines back; tables that order or settle files carry no text."""
-        lines = self.wh.spark.read.parquet(f"{self._work_dir(load_id)}/lines").select("_row", "_lines")
-        return files.join(lines, "_row")
+    @staticmethod
+    def _data_lines(files: DataFrame, lines: DataFrame, *keep: str) -> DataFrame:
+        """The fields of every data line of ``files``; tables that order or settle files carry no text."""
+        data = lines.where(F.col("linha") > 1).select("_row", "linha", "_line")
+        own = files.select("_row", "header", *keep)
+        if own.count() <= FILE_BROADCAST_ROWS:
+            own = F.broadcast(own)
+        return data.join(own, "_row").select(*keep, "header", "linha", inbox.split_fields(F.col("_line")).alias("fields"))
 
     # ------------------------------------------------------------ records
 
-    def _records(self, files: DataFrame, ent: Entity, load_id: str) -> DataFrame:
+    def _records(self, files: DataFrame, lines: DataFrame, ent: Entity, load_id: str) -> DataFrame:
         """Conformed records of ``ent``'s files, each reference flagged if it is not stored."""
         own = files.where((F.col("tabela") == ent.name) & (F.col("_state") != "ignored"))
-        spread = int(self.wh.spark.conf.get("spark.sql.shuffle.partitions", "200"))
-        own = self._with_lines(own, load_id)
-        records = conform_records(inbox.data_lines(own, "arquivo", "chegada", "_ord", spread=spread), ent)
+        records = conform_records(self._data_lines(own, lines, "arquivo", "chegada", "_ord"), ent)
         for fk, parent_name in ent.parents:
             parent = ENTITIES[parent_name]
             refs = records.where(F.col(fk).isNotNull()).select(F.col(fk).alias("_ref")).distinct()
@@ -320,12 +336,13 @@ class InboxLoader:
         if self._has_load(AUDIT, load_id):
             return  # the audit is written last, so this batch is stored, and rows may have changed since
         last = wh.last_issued_all(exclude_load=load_id)
-        files = self._files(batch, load_id)
+        lines = self._lines(batch, load_id)
+        files = self._files(lines, load_id)
 
         # A small batch often has files of one or two tables; the others cost nothing.
         present = {row[0] for row in files.where(F.col("_state") != "ignored").select("tabela").distinct().collect()}
         entities = [ent for ent in LOAD_ORDER if ent.name in present]
-        records = {ent.name: self._records(files, ent, load_id) for ent in entities}
+        records = {ent.name: self._records(files, lines, ent, load_id) for ent in entities}
         summary = reduce(
             lambda a, b: a.unionByName(b, allowMissingColumns=True),
             [self._file_summary(records[e.name], e) for e in entities],
@@ -389,9 +406,7 @@ class InboxLoader:
                 .select("arquivo", "chegada", F.lit(e.name).alias("tabela"), "linha", "motivos")
                 for e in entities
             ]
-            unrouted = inbox.data_lines(
-                self._with_lines(rejected.where(F.col("tabela").isNull()), load_id), "arquivo", "chegada", "tabela"
-            ).select("arquivo", "chegada", "tabela", "linha", _empty().alias("motivos"))
+            unrouted = self._data_lines(rejected.where(F.col("tabela").isNull()), lines, "arquivo", "chegada", "tabela").select("arquivo", "chegada", "tabela", "linha", _empty().alias("motivos"))
             quarantine = reduce(lambda a, b: a.unionByName(b), [header_rows, *data_rows, unrouted])
             write_aux(wh, QUARANTINE, quarantine.withColumn("linha", F.col("linha").cast("bigint")), load_id)
 

@@ -1,5 +1,7 @@
 """The inbox loader on small made-up deliveries and on the given inbox register."""
 
+import os
+
 import duckdb
 import pytest
 from pyspark.sql import functions as F
@@ -8,7 +10,7 @@ import inbox_model as R
 from condoflow.model import TABLE_ORDER
 from condoflow.operators.current import current_rows
 from condoflow.plans.warehouse import Warehouse
-from condoflow.sources.inbox import inbox_table_stream
+from condoflow.sources.inbox import inbox_folder_stream, inbox_table_stream
 from condoflow.streaming import inbox_reports
 from condoflow.streaming.inbox_loader import InboxLoader, audit_table
 from condoflow.streaming.runner import drain
@@ -155,3 +157,34 @@ def test_replay_after_an_update_and_a_delete_changes_nothing(spark, warehouse):
     assert [r[:2] for r in before] == [(5, "Solar"), (6, "Novo")]
     with pytest.raises(ValueError):
         keyed_tables.update_rows(warehouse, "condominios", new.union(new), ["nome"])
+
+
+def test_large_files_get_the_same_keys_at_any_split_size(spark, scratch):
+    # Made-up deliveries of some hundred kilobytes, with blank lines, CRLF ends and no final line end.
+    folder = f"{scratch}/inbox"
+    os.makedirs(folder)
+    texts = {
+        "condominios_1.csv": "nome,endereco\r\n" + "".join(f'Sol {i},"Rua {i}, {"x" * (i % 90)}"\r\n' for i in range(4000)),
+        "condominios_2.csv": "endereco,nome\n" + "\n".join(f"Rua {i},Lua {i}" for i in range(3000)),
+        "condominios_3.csv": "nome,endereco\nMar,Rua\n\nRio,Rua\n",
+    }
+    for i, (name, text) in enumerate(texts.items()):
+        with open(f"{folder}/{name}", "w", encoding="utf-8", newline="") as out:
+            out.write(text)
+        os.utime(f"{folder}/{name}", (1_700_000_000 + i, 1_700_000_000 + i))
+    found = []
+    for size in ("134217728b", "9000b"):
+        before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+        spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+        try:
+            wh = Warehouse(spark, f"{scratch}/wh{size}")
+            wh.create([e.name for e in TABLE_ORDER])
+            drain(inbox_folder_stream(spark, folder, 10), InboxLoader(wh), f"{scratch}/checkpoint{size}")
+        finally:
+            spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+        found.append(sorted(tuple(r) for r in inbox_reports.appended_rows(wh, "condominios").collect()))
+        assert {r.arquivo: (r.status, r.registros) for r in audit_table(wh).collect()} == {
+            "condominios_1.csv": ("loaded", 4000), "condominios_2.csv": ("loaded", 3000), "condominios_3.csv": ("quarantined", 3)}
+    assert found[0] == found[1]
+    assert [r[0] for r in found[0]] == list(range(1, 7001))
+    assert [r[1:] for r in found[0][3999:4001]] == [("Sol 3999", f"Rua 3999, {'x' * 39}", "condominios_1.csv", 4001), ("Lua 0", "Rua 0", "condominios_2.csv", 2)]
