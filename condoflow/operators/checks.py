@@ -119,32 +119,42 @@ def check_foreign_keys(tables: dict[str, DataFrame]) -> DataFrame:
     return _union(parts)
 
 
+def _failing_rows(ent: Entity, tables: dict[str, DataFrame]) -> DataFrame:
+    """(tabela, id, motivos) of one table's failing rows, from a single aggregation by key.
+
+    Each row is first reduced to a number with a bit for every rule it breaks, so the
+    aggregation holds values of fixed width only, whatever the length of names.
+    """
+    rows = tables[ent.name]
+    rules = {f"null:{c}": F.col(c).isNull() for c in ent.required}
+    rules |= {f"too_long:{c}": trimmed_length(F.col(c)) > limit for c, limit in ent.max_length.items()}
+    broken = sum((F.when(rule, 1 << i).otherwise(0) for i, rule in enumerate(rules.values())), F.lit(0))
+    # Nulls do not change a hash, so it includes where they are.
+    others = [F.col(c) for c in rows.columns if c != ent.key]
+    content = F.xxhash64(*others, *[c.isNull() for c in others])
+    version = F.coalesce("recebido_em", F.lit("0001-01-01").cast("timestamp_ntz")) if "recebido_em" in rows.columns else F.lit(0)
+    references = [fk for fk, _ in ent.parents]
+    keyed = rows.select(F.col(ent.key).alias("id"), broken.alias("_broken"), content.alias("_content"), version.alias("_version"), *references)
+    keyed = keyed.groupBy("id").agg(
+        F.count("*").alias("_n"),
+        (F.min("_content") != F.max("_content")).alias("_differ"),
+        *[F.max_by(c, "_version").alias(c) for c in ["_broken", *references]],
+    )
+    reasons = [F.when(F.col("_broken").bitwiseAND(1 << i) > 0, F.lit(name)) for i, name in enumerate(rules)]
+    reasons += [F.when(F.col("_n") > 1, F.lit("duplicate")), F.when(F.col("_differ"), F.lit("conflict"))]
+    for fk, parent in ent.parents:
+        known = tables[parent].select(F.col(ENTITIES[parent].key).alias(fk)).distinct().withColumn(f"_known_{fk}", F.lit(True))
+        keyed = keyed.join(settle(known, f"keys-{fk}"), fk, "left")
+        reasons.append(F.when(F.col(fk).isNotNull() & F.col(f"_known_{fk}").isNull(), F.lit(f"orphan:{fk}")))
+    motivos = F.array_sort(F.array_compact(F.array(*reasons)))
+    return keyed.select(F.lit(ent.name).alias("tabela"), "id", motivos.alias("motivos")).where(F.size("motivos") > 0)
+
+
 def extract_rule_audit(tables: dict[str, DataFrame]) -> DataFrame:
     """Every failing row of the four tables with all its reasons, sorted.
 
     Reasons: ``null:C``, ``too_long:C``, ``orphan:C``, ``duplicate`` (key on
-    more than one row) and ``conflict`` (those rows differ).
+    more than one row) and ``conflict`` (those rows differ).  Each table is read and
+    shuffled once for all rules.
     """
-    reasons: list[DataFrame] = []
-    nulls = check_not_null(tables).select(
-        "tabela", "id", F.explode(F.transform("nulos", lambda c: F.concat(F.lit("null:"), c))).alias("motivo")
-    )
-    reasons.append(nulls)
-    reasons.append(
-        check_max_length(tables).select("tabela", "id", F.concat(F.lit("too_long:"), "coluna").alias("motivo"))
-    )
-    reasons.append(
-        check_foreign_keys(tables).select(
-            F.split("relacao", r"\.").getItem(0).alias("tabela"),
-            "id",
-            F.concat(F.lit("orphan:"), F.split("relacao", r"\.").getItem(1)).alias("motivo"),
-        )
-    )
-    pk = check_primary_key(tables)
-    reasons.append(pk.select("tabela", "id", F.lit("duplicate").alias("motivo")))
-    reasons.append(pk.where(F.col("versoes") > 1).select("tabela", "id", F.lit("conflict").alias("motivo")))
-    return (
-        _union(reasons)
-        .groupBy("tabela", "id")
-        .agg(F.array_sort(F.collect_set("motivo")).alias("motivos"))
-    )
+    return _union([_failing_rows(ent, tables) for ent in TABLE_ORDER])

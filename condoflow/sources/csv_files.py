@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from condoflow.functions.lineage import decoded_file_name
 from condoflow.model import TRANSACOES, Entity
@@ -13,14 +16,36 @@ from condoflow.sources.folders import folder_files
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """Read CSV with its header and let the reader infer column types.
+    """Read CSV files with their headers, types inferred from the values, and add ``arquivo``.
+
+    Files may order their columns differently or lack some.  Files with the same header
+    are read together, bound by its names; a column then gets the type that holds its
+    values in all files: itself, the wider of two number types, else text as written.
 
-    Inference costs an extra pass over the data and binds columns by the
-    header of the first file; loads use ``condoflow.plans.ingest`` instead,
-    which reads text and converts by declared type.
+    Inference costs an extra pass over the data; loads use ``condoflow.plans.ingest``
+    instead, which converts by declared type.
     """
-    df = spark.read.csv(path, header=True, inferSchema=True)
-    return df.withColumn("arquivo", decoded_file_name())
+    starts = spark.read.option("lineSep", "\n").text(path).where(F.col("_metadata.file_block_start") == 0)
+    starts = starts.select(F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("_id"))
+    headers = starts.groupBy("file").agg(F.regexp_replace(F.min_by("value", "_id"), "\r\\z", "").alias("header"))
+    groups = headers.groupBy("header").agg(F.sort_array(F.collect_list(F.url_decode(F.regexp_replace("file", r"\+", "%2B")))).alias("files"))
+    found = [(row.files, spark.read.csv(row.files, header=True, inferSchema=True).schema) for row in groups.orderBy("header").collect()]
+    types: dict[str, T.DataType] = {}
+    for _, schema in found:
+        for column in schema:
+            types[column.name] = _common_type(types.get(column.name, column.dataType), column.dataType)
+    parts = []
+    for files, schema in found:
+        read_as = T.StructType([T.StructField(c.name, types[c.name]) for c in schema])
+        parts.append(tag_source_file(spark.read.csv(files, header=True, schema=read_as)))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
+def _common_type(a: T.DataType, b: T.DataType) -> T.DataType:
+    widening = [T.IntegerType(), T.LongType(), T.DoubleType()]
+    if a == b:
+        return a
+    return widening[max(widening.index(a), widening.index(b))] if a in widening and b in widening else T.StringType()
 
 
 def tag_source_file(df: DataFrame) -> DataFrame:

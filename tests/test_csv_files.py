@@ -19,6 +19,18 @@ def test_lineage_gives_decoded_base_names(spark, scratch):
     assert got == {"condominios lote 1.csv": 2, "transacoes+extra%20.csv": 0, "moradores_ç.csv": 3, "vazio.csv": 0}
 
 
+def test_inferred_scan_binds_every_file_by_its_own_header(spark, scratch):
+    # Made-up files: other column orders, a missing column, and values of other types.
+    folder = scratch + "/in"
+    _write(folder, "a 1.csv", "imovel_id,valor,data,codigo\n1,2,2024-01-01,007\n")
+    _write(folder, "b+2.csv", "valor,imovel_id,data,codigo\r\n3.5,4,2024-01-02,x9\r\n")
+    _write(folder, "ç.csv", "imovel_id\n3000000000\n")
+    got = csv_files.csv_scan_inferred(spark, folder)
+    assert {c: t for c, t in got.dtypes} == {"imovel_id": "bigint", "valor": "double", "data": "date", "codigo": "string", "arquivo": "string"}
+    rows = {r.arquivo: (r.imovel_id, r.valor, str(r.data), r.codigo) for r in got.collect()}
+    assert rows == {"a 1.csv": (1, 2.0, "2024-01-01", "007"), "b+2.csv": (4, 3.5, "2024-01-02", "x9"), "ç.csv": (3000000000, None, "None", None)}
+
+
 def test_positional_stream_source(spark, scratch):
     folder = scratch + "/inbox"
     # Made-up deliveries: a reordered header is still bound by position.
