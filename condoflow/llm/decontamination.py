@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +19,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from condoflow.llm.texts import SpanHashes, buffer, byte_set, covered, map_texts, mix, spans
+from condoflow.session import settle
 
 WINDOW_WORDS = 10
-#: Benchmark text sent to the executors at a time; more items take more passes over each batch.
+#: Benchmark text sent to the executors at a time; more items take more passes over the texts.
 BLOCK_BYTES = 4 << 20
 SHIFT_BITS = 20
 #: Words between the places where the search of a batch starts, side by side.
@@ -144,14 +146,20 @@ class BenchmarkSearch:
 
 
 def _searches(benchmark: DataFrame, id_column: str) -> Iterator:
-    """Broadcast searches for blocks of the benchmark, each of a bounded size."""
+    """Broadcast searches for blocks of the benchmark, each of a bounded size.
+
+    The caller stores what it found with one block before it asks for the next, and the
+    executors then drop the last: they hold one block at a time, however large the benchmark.
+    """
     items = benchmark.select(F.col(id_column).cast("string").alias("id"), "text")
     size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = math.ceil(size / BLOCK_BYTES) or 1
     for block in range(blocks):
         rows = items.filter(F.pmod(F.xxhash64("id", "text"), F.lit(blocks)) == block).collect()
         search = BenchmarkSearch([row.id for row in rows], [row.text for row in rows])
-        yield benchmark.sparkSession.sparkContext.broadcast(search)
+        shared = benchmark.sparkSession.sparkContext.broadcast(search)
+        yield shared, blocks
+        shared.unpersist()
 
 
 def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_id", item_column: str = "item_id") -> DataFrame:
@@ -163,34 +171,34 @@ def benchmark_hits(docs: DataFrame, benchmark: DataFrame, id_column: str = "doc_
     with a null id marks words but is not named.  Repeated rows are judged one by one.
     """
     kind = docs.schema[id_column].dataType.simpleString()
-    reports = []
-    for search in _searches(benchmark, item_column):
-        schema = f"`{id_column}` {kind}, n_words long, places array<int>, items array<string>"
-        reports.append((search, schema))
-    if len(reports) == 1:
-        search, schema = reports[0]
-        found = map_texts(docs.select(id_column, "text"), lambda batch: search.value.report(batch), schema)
-    else:
-        found = _in_passes(docs.select(id_column, "text"), [search for search, _ in reports], reports[0][1])
-    return found.withColumn("items", F.array_sort(F.array_distinct("items")))
-
-
-def _in_passes(docs: DataFrame, searches: list, schema: str) -> DataFrame:
-    def report(batch: pa.RecordBatch) -> pa.RecordBatch:
-        parts = [search.value.report(batch).to_pylist() for search in searches]
-        rows = [
-            own[0] | {"places": sorted({p for x in own for p in x["places"]}), "items": [i for x in own for i in x["items"]]}
-            for own in zip(*parts, strict=True)
-        ]
-        return pa.RecordBatch.from_pylist(rows, schema=searches[0].value.report(batch.slice(0, 0)).schema)
+    schema = "n_words long, places array<int>, items array<string>"
+    texts, passes = docs.select(id_column, "text"), []
+    for search, blocks in _searches(benchmark, item_column):
+        if blocks == 1:
+            found = _report(texts, search, f"`{id_column}` {kind}, {schema}")
+            return found.withColumn("items", F.array_sort(F.array_distinct("items")))
+        if not passes:
+            texts = settle(texts.select(F.monotonically_increasing_id().alias("_row"), id_column, "text"), "numbered-texts")
+        passes.append(settle(_report(texts, search, f"_row long, `{id_column}` {kind}, {schema}"), "benchmark-pass"))
+    rows = reduce(DataFrame.unionByName, passes).groupBy("_row")
+    lists = [F.array_sort(F.array_distinct(F.flatten(F.collect_list(c)))).alias(c) for c in ("places", "items")]
+    return rows.agg(F.first(id_column).alias(id_column), F.first("n_words").alias("n_words"), *lists).drop("_row")
 
-    return map_texts(docs, report, schema)
+
+def _report(texts: DataFrame, search, schema: str) -> DataFrame:
+    return map_texts(texts, lambda batch: search.value.report(batch), schema)
 
 
 def without_benchmark(docs: DataFrame, benchmark: DataFrame, item_column: str = "item_id") -> DataFrame:
-    """The rows of ``docs``, all columns, whose text holds no pattern of the benchmark."""
-    for search in _searches(benchmark, item_column):
+    """The rows of ``docs``, all columns, whose text holds no pattern of the benchmark.
+
+    Null and empty texts hold none and stay; so do all rows when the benchmark is empty.
+    Repeated rows stay or go together.
+    """
+    for search, blocks in _searches(benchmark, item_column):
         docs = _clean(docs, search)
+        if blocks > 1:
+            docs = settle(docs, "decontaminated")
     return docs
 
 

@@ -31,6 +31,8 @@ SEED = 42
 PROBE_COST = 100
 #: Rows of the probe table handled at a time, and comparisons made at a time.
 BLOCK_ROWS, BLOCK_PAIRS = 200_000, 2_000_000
+#: Probes with one key that a task compares; larger groups are split and their slices paired.
+GROUP_ROWS = 100_000
 
 
 def fingerprints(docs: DataFrame, words: int = SHINGLE_WORDS, id_column: str = "doc_id") -> DataFrame:
@@ -169,10 +171,23 @@ def fingerprint_links(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFr
             yield pa.RecordBatch.from_arrays([pa.array(a.view(np.int64)), pa.array(b.view(np.int64))], ["a", "b"])
 
     probes = prints.select("fingerprint").mapInArrow(probe, "part int, key long, fingerprint long, stored boolean")
-    grouped = probes.repartition("part", "key").sortWithinPartitions("part", "key")
+    grouped = _sliced(probes, len(parts)).repartition("part", "key").sortWithinPartitions("part", "key")
     return grouped.mapInArrow(link, "a long, b long")
 
 
+def _sliced(probes: DataFrame, parts: int) -> DataFrame:
+    """``probes`` with the groups of more than ``GROUP_ROWS`` in slices, each pair of slices a ``part`` of its own."""
+    sizes = probes.groupBy("part", "key").agg(F.ceil(F.count("*") / GROUP_ROWS).cast("int").alias("slices")).filter("slices > 1")
+    sizes = settle(sizes, "large-groups")
+    if sizes.isEmpty():
+        return probes
+    count = F.coalesce("slices", F.lit(1))
+    own = F.pmod(F.xxhash64("fingerprint"), count).cast("int")
+    pairs = F.transform(F.sequence(F.lit(0), count - 1), lambda other: F.least(own, other) * count + F.greatest(own, other))
+    rows = probes.join(sizes, ["part", "key"], "left").withColumn("pair", F.explode(pairs))
+    return rows.select((F.col("part") + parts * F.col("pair")).cast("int").alias("part"), "key", "fingerprint", "stored")
+
+
 def _probes(values: np.ndarray, number: int, bits: list[int], radius: int) -> Iterator[pa.RecordBatch]:
     mask = np.uint64(sum(1 << bit for bit in bits))
     flips = [sum(1 << bit for bit in chosen) for r in range(radius + 1) for chosen in combinations(bits, r)]

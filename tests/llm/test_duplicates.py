@@ -5,8 +5,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
-from condoflow.llm import substring_dedup
+from condoflow.llm import simhash, substring_dedup
 from condoflow.llm.components import connected_components
 from condoflow.llm.line_dedup import without_repeated_lines
 from condoflow.llm.simhash import fingerprint_links, near_duplicates, one_of_each, plan_parts
@@ -85,7 +86,9 @@ def test_groups_equal_comparing_all_pairs(spark, no_docs):
     assert near_duplicates(no_docs).count() == one_of_each(no_docs).count() == 0
 
 
-def test_links_connect_all_close_fingerprints(spark):
+@pytest.mark.parametrize("rows", [simhash.GROUP_ROWS, 20])
+def test_links_connect_all_close_fingerprints(spark, monkeypatch, rows):
+    monkeypatch.setattr(simhash, "GROUP_ROWS", rows)
     random.seed(5)
     prints = {random.getrandbits(64) for _ in range(40)}
     for own in list(prints):
@@ -100,6 +103,15 @@ def test_links_connect_all_close_fingerprints(spark):
     assert all(len(own) == 1 for own in together.values()) and len(together) == len(set(expected.values()))
 
 
+def test_a_hot_key_is_shared_by_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "GROUP_ROWS", 100)
+    rows = spark.range(1000).selectExpr("0 part", "7L key", "id fingerprint", "true stored").union(spark.sql("SELECT 1, 7L, 5L, true"))
+    found = simhash._sliced(rows, 2).groupBy("part", "key").agg(F.count("*").alias("n"), F.collect_set("fingerprint").alias("own")).collect()
+    hot = [set(row.own) for row in found if row.part % 2 == 0]
+    assert len(hot) == 55 and max(map(len, hot)) < 300 and len(found) == 56
+    assert all(any(a in own and b in own for own in hot) for a in range(0, 1000, 83) for b in range(0, 1000, 71))
+
+
 @pytest.mark.parametrize("total", [0, 10**5, 10**7, 10**10])
 def test_radii_leave_no_pair_out(total):
     parts = plan_parts(total, np.diag(np.full(64, total // 2)), 4)
