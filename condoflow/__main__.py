@@ -24,6 +24,7 @@ from condoflow.model import TABLE_ORDER
 from condoflow.operators.ordering import preview_top_rows
 from condoflow.plans import ingest, publish
 from condoflow.plans.pipeline import refresh_and_publish
+from condoflow.plans.database import DatabaseWarehouse
 from condoflow.plans.warehouse import Warehouse
 from condoflow.session import build_session
 
@@ -42,7 +43,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="condoflow", description=__doc__.split("\n\n")[0])
     parser.add_argument("stage", choices=["ingest", "report", "pipeline", "stream"])
     parser.add_argument("--warehouse", help="folder holding the entity tables")
-    parser.add_argument("--jdbc", help="database URL to read the report's tables from, instead of a warehouse")
+    parser.add_argument("--jdbc", help="database URL of the entity tables; the warehouse folder then keeps audit and quarantine only")
     parser.add_argument("--jdbc-options", nargs="*", default=[], help="name=value pairs such as driver=... and user=...")
     parser.add_argument("--jdbc-reads", type=int, default=8, help="parallel key ranges read per table")
     parser.add_argument("--files", nargs="*", default=[], help="table=path pairs of keyless CSV files")
@@ -56,16 +57,17 @@ def main(argv: list[str] | None = None) -> int:
     parser.add_argument("--once", action="store_true", help="process what the inbox holds, then stop")
     parser.add_argument("--master", help="Spark master (default: from the environment)")
     args = parser.parse_args(argv)
-    if args.jdbc and args.stage != "report":
-        parser.error("only report reads from a database")
     if args.failed and not args.archive:
         parser.error("--failed needs --archive for the loaded files")
-    if not (args.warehouse or args.jdbc):
+    if not (args.warehouse or args.jdbc and args.stage == "report"):
         parser.error("name a --warehouse folder" + " or a --jdbc URL" * (args.stage == "report"))
 
     existing = SparkSession.getActiveSession()
     spark = build_session("condoflow", args.master)
-    wh = Warehouse(spark, args.warehouse) if args.warehouse else None
+    if args.jdbc and args.stage != "report":
+        wh = DatabaseWarehouse(spark, args.warehouse, args.jdbc, _pairs(args.jdbc_options), args.jdbc_reads)
+    else:
+        wh = Warehouse(spark, args.warehouse) if args.warehouse else None
 
     if args.stage == "ingest":
         counts = ingest.full_refresh(wh, _pairs(args.files))

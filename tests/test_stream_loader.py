@@ -68,6 +68,8 @@ def test_one_batch_parents_first_and_whole_file_verdicts(spark, warehouse):
     assert reasons[("imoveis_a.csv", 2)] == ["orphan:condominio_id"]
     assert reasons[("transacoes_e.csv", 2)] == ["orphan:morador_id"]
     assert reasons[("moradores_transacoes_f.csv", 1)] == ["ambiguous_name"]
+    done = sorted((r.arquivo, r.tabela, r.carregados) for r in inbox_reports.processed_files(warehouse).collect())
+    assert done == [("condominios_b.csv", "condominios", 2), ("imoveis_c.csv", "imoveis", 2), ("moradores_d.csv", "moradores", 0)]
 
     # Running the same batch id again changes nothing and issues no keys.
     before = sorted(tuple(r) for r in warehouse.read("imoveis").collect())
@@ -188,3 +190,13 @@ def test_large_files_get_the_same_keys_at_any_split_size(spark, scratch):
     assert found[0] == found[1]
     assert [r[0] for r in found[0]] == list(range(1, 7001))
     assert [r[1:] for r in found[0][3999:4001]] == [("Sol 3999", f"Rua 3999, {'x' * 39}", "condominios_1.csv", 4001), ("Lua 0", "Rua 0", "condominios_2.csv", 2)]
+
+
+def test_quarantine_summary_counts_lines_and_files_once_per_reason(spark):
+    # Made-up quarantine: a line may repeat a reason, and two arrivals of one name are two files.
+    day = ts("2024-01-01 00:00:00")
+    rows = [("a.csv", day, "imoveis", 2, ["null:tipo", "null:tipo", "invalid:valor"]), ("a.csv", day, "imoveis", 3, ["null:tipo"]),
+            ("a.csv", ts("2024-01-02 00:00:00"), "imoveis", 2, ["null:tipo"]), ("b.csv", day, None, 1, ["ambiguous_name"]), ("b.csv", day, None, 2, [])]
+    lines = spark.createDataFrame(rows, "arquivo string, chegada timestamp_ntz, tabela string, linha int, motivos array<string>")
+    assert sorted(map(tuple, inbox_reports.quarantine_reasons_summary(lines).collect()), key=str) == [
+        ("imoveis", "invalid:valor", 1, 1), ("imoveis", "null:tipo", 3, 2), (None, "ambiguous_name", 1, 1)]
