@@ -16,10 +16,15 @@ PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\
 def load_encoding(path: str) -> tiktoken.Encoding:
     """The encoder for a ``.json`` file of a byte-level byte-pair tokenizer.
 
-    It gives the ids that the tokenizers library gives, about eight times as fast.
+    It gives the ids that the tokenizers library gives, about eight times as fast.  A file
+    that changes texts first or splits them by another pattern is refused.
     """
     with open(path, encoding="utf-8") as file:
         content = json.load(file)
+    splitter = content.get("pre_tokenizer") or {}
+    plain = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True) and not splitter.get("add_prefix_space")
+    if not plain or content.get("normalizer") or content["model"].get("ignore_merges"):
+        raise ValueError(f"{path}: not a plain byte-level vocabulary")
     letters = _byte_letters()
     special = {token["content"]: token["id"] for token in content["added_tokens"]}
     vocabulary = content["model"]["vocab"].items()

@@ -1,9 +1,9 @@
 """Token sequences written in a random but repeatable training order.
 
-Documents are tokenised once and cut into sequences of equal size.  A keyed Feistel
-network permutes the numbers of all sequences.  Each shard takes a range of permuted
-numbers and stores its sequences in that order at a fixed stride, so training reads
-files from front to back and can go on from any slot.
+Documents are tokenised and cut into sequences of equal size, which are numbered without
+gaps.  A keyed Feistel network takes each number to the sequence's slot.  Each shard holds
+a range of slots in order at a fixed stride, so training reads files from front to back
+and can go on from any slot.
 """
 
 from __future__ import annotations
@@ -14,7 +14,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -23,13 +22,11 @@ from condoflow.llm.record_files import one_each, open_file, record_files, write_
 from condoflow.llm.texts import mix
 
 SEQUENCE_TOKENS = 2048
-#: Id after every document; it also fills the last sequence of a task.
+#: Id after every document; it also fills the last sequence of a group.
 END_ID = 50256
+#: Size of a shard, and of the texts that are put in order together.
 SHARD_BYTES = 64 << 20
 ROUNDS = 4
-#: Sequences that a task may number, and numbers for all tasks.
-TASK_BITS = 32
-NUMBERS = 1 << 52
 #: Ids take two bytes each, and a record ends in this character.
 RECORD_END = "\n"
 
@@ -54,40 +51,58 @@ def permute(numbers: np.ndarray, size: int, key: int) -> np.ndarray:
     return result.astype(np.int64)
 
 
-def write_training_order(docs: DataFrame, folder: str, key: int, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS) -> None:
+def write_training_order(
+    docs: DataFrame, folder: str, key: int, tokenizer: str | None = None, size: int = SEQUENCE_TOKENS, id_column: str = "doc_id"
+) -> None:
     """Write the texts of ``docs`` to a new folder as shuffled sequences of ``size`` token ids.
 
-    Texts follow each other with an end id between them, within the rows that one task
-    reads.  Null and empty texts give an end id alone, and repeated rows are kept.  The
-    order depends on ``key`` and on how Spark splits the input.  ``tokenizer`` defaults
-    to the byte-level vocabulary in ``TOKENIZER_DIR`` and must have less than 65536 ids.
+    Texts are dealt into groups by a hash of id and text, and follow each other there in
+    hash order with an end id between them.  The result depends on the rows, ``key`` and
+    ``size`` alone, not on how Spark splits the input, so a repeated run can take over
+    from any slot.  Null and empty texts give an end id alone.  Repeated rows are kept and
+    lie next to each other before the shuffle.  ``tokenizer`` defaults to the byte-level
+    vocabulary in ``TOKENIZER_DIR`` and must have less than 65536 ids.
     """
     path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    total = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    shards = -(-total // SHARD_BYTES) or 1
-    texts = docs.select("text")
-    width = -(-NUMBERS // shards)
+    own = [F.col(id_column), F.col("text")]
+    groups = -(-(docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0) // SHARD_BYTES) or 1
+    group = F.pmod(F.xxhash64(*own), F.lit(groups)).cast("int").alias("group")
+    texts = docs.select(group, F.xxhash64(*own).alias("place"), F.hash(*own).alias("tie"), "text")
+    firsts = _first_numbers(texts, groups, path, size)
+    total, width = int(firsts[-1]), max(1, SHARD_BYTES // (2 * size + 1))
+
+    def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        packer = zstandard.ZstdCompressor(level=1)
+        for batch in batches:
+            packed = pa.array([packer.compress((text.as_py() or "").encode()) for text in batch.column(3)], pa.binary())
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], packed], ["group", "place", "tie", "text"])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding, packer = load_encoding(path), zstandard.ZstdCompressor(level=1)
-        first, held = TaskContext.get().partitionId() << TASK_BITS, np.zeros(0, np.uint16)
+        encoding, unpacker = load_encoding(path), zstandard.ZstdDecompressor()
+        number, end, held = 0, 0, np.zeros(0, "<u2")
         for batch in batches:
+            if not end and batch.num_rows:
+                number, end = firsts[batch.column(0)[0].as_py() :][:2].tolist()
             for start in range(0, batch.num_rows, 500):
                 parts = [held]
-                for text in batch.column(0)[start : start + 500]:
-                    parts += [encode(encoding, text.as_py()).astype("<u2"), np.array([END_ID], "<u2")]
+                for text in batch.column(1)[start : start + 500]:
+                    parts += [encode(encoding, unpacker.decompress(text.as_py()).decode()).astype("<u2"), np.array([END_ID], "<u2")]
                 held = np.concatenate(parts)
                 whole = len(held) // size
-                yield pack(held[: whole * size].reshape(whole, size), first, packer)
-                first, held = first + whole, held[whole * size :]
+                yield place(held[: whole * size].reshape(whole, size), number)
+                number, held = number + whole, held[whole * size :]
         if len(held):
             filler = np.full(size - len(held), END_ID, "<u2")
-            yield pack(np.concatenate([held, filler]).reshape(1, size), first, packer)
+            yield place(np.concatenate([held, filler]).reshape(1, size), number)
+            number += 1
+        if number != end:
+            raise ValueError("the documents changed while they were written")
 
-    def pack(sequences: np.ndarray, first: int, packer: zstandard.ZstdCompressor) -> pa.RecordBatch:
-        order = permute(np.arange(first, first + len(sequences)), NUMBERS, key)
-        columns = [(order // width).astype(np.int32), order, [packer.compress(x.tobytes()) for x in sequences]]
-        return pa.RecordBatch.from_arrays([pa.array(columns[0]), pa.array(columns[1]), pa.array(columns[2], pa.binary())], ["shard", "order", "ids"])
+    def place(sequences: np.ndarray, number: int) -> pa.RecordBatch:
+        packer = zstandard.ZstdCompressor(level=3)
+        slots = permute(np.arange(number, number + len(sequences)), total, key)
+        ids = pa.array([packer.compress(x.tobytes()) for x in sequences], pa.binary())
+        return pa.RecordBatch.from_arrays([pa.array((slots // width).astype(np.int32)), pa.array(slots), ids], ["shard", "slot", "ids"])
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unpacker = zstandard.ZstdDecompressor()
@@ -96,15 +111,38 @@ def write_training_order(docs: DataFrame, folder: str, key: int, tokenizer: str
                 ids = [unpacker.decompress(x.as_py()) for x in batch.column(0)[start : start + 1000]]
                 yield pa.RecordBatch.from_arrays([pa.array(ids, pa.binary())], ["ids"])
 
-    sequences = texts.mapInArrow(cut, "shard int, order long, ids binary")
-    sequences = sequences.repartitionById(shards, "shard").sortWithinPartitions("order")
+    ordered = texts.mapInArrow(shorten, "group int, place long, tie int, text binary")
+    ordered = ordered.repartitionById(groups, "group").sortWithinPartitions("place", "tie").select("group", "text")
+    sequences = ordered.mapInArrow(cut, "shard int, slot long, ids binary")
+    sequences = sequences.repartitionById(-(-total // width) or 1, "shard").sortWithinPartitions("slot")
     write_records(sequences.select("ids").mapInArrow(unpack, "ids binary"), "ids", folder, RECORD_END)
 
 
+def _first_numbers(texts: DataFrame, groups: int, tokenizer: str, size: int) -> np.ndarray:
+    """The number of each group's first sequence, and the number of all sequences at the end.
+
+    Texts are tokenised here only to be counted, which costs time but no disk.  One number
+    for every ``SHARD_BYTES`` of text comes to the driver.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoding = load_encoding(tokenizer)
+        for batch in batches:
+            tokens = [len(encode(encoding, text.as_py())) + 1 for text in batch.column(1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(tokens, pa.int64())], ["group", "tokens"])
+
+    counted = texts.select("group", "text").mapInArrow(count, "group int, tokens long").groupBy("group").agg(F.sum("tokens").alias("tokens"))
+    firsts = np.zeros(groups + 1, np.int64)
+    for row in counted.collect():
+        firsts[row.group + 1] = -(-row.tokens // size)
+    return np.cumsum(firsts)
+
+
 def shard_slots(spark: SparkSession, folder: str, size: int = SEQUENCE_TOKENS) -> DataFrame:
     """``path``, ``first_slot`` and ``sequences`` of each shard: one row per file, in training order."""
     files = record_files(spark, folder).withColumn("sequences", (F.col("length") / (2 * size + 1)).cast("long"))
-    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    number = F.regexp_extract("path", r"part-(\d+)[^/]*$", 1).cast("long")
+    before = Window.orderBy(number, "path").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("path", F.coalesce(F.sum("sequences").over(before), F.lit(0)).alias("first_slot"), "sequences")
 
 

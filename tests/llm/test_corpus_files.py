@@ -1,12 +1,17 @@
+import json
+import os
 import random
 import re
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from condoflow.llm import decontamination
+from condoflow.llm import decontamination, training_order
+from condoflow.llm.byte_pairs import load_encoding
 from condoflow.llm.packing import END_ID, pack_documents, plan_sequences
 from condoflow.llm.toxicity import learn_toxicity, toxicity_scores, without_toxic
 from condoflow.llm.training_order import permute, read_training_order, write_training_order
@@ -55,6 +60,41 @@ def test_training_order_holds_every_token_once(spark, scratch, tokenizers, odd_d
     assert read_training_order(spark, f"{scratch}/none").count() == 0
 
 
+def test_slots_are_the_permuted_numbers_however_the_input_is_split(spark, scratch, tokenizers, odd_docs, monkeypatch):
+    tokenizer = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
+    names = ["doc_id", "text"]
+    docs = odd_docs.select(names).union(spark.range(300).selectExpr("id + 50", "repeat(concat(id, ' made-up words '), int(id % 40))"))
+    stream = []
+    for row in docs.orderBy(F.xxhash64(*names), F.hash(*names)).collect():
+        stream += [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 50256]
+    stream += [50256] * (-len(stream) % 64)
+    sequences = np.array(stream, "<u2").reshape(-1, 64)
+    slots = permute(np.arange(len(sequences)), len(sequences), 9).tolist()
+    expected = sorted((slot, ids.tobytes()) for slot, ids in zip(slots, sequences, strict=True))
+
+    def written(table, name):
+        write_training_order(table, f"{scratch}/{name}", key=9, size=64)
+        rows = read_training_order(spark, f"{scratch}/{name}", size=64).collect()
+        return sorted((row.slot, bytes(row.ids)) for row in rows), len({row.path for row in rows})
+
+    assert written(docs.coalesce(1), "one-split") == (expected, 1)
+    monkeypatch.setattr(training_order, "SHARD_BYTES", 10_000)
+    few, files = written(docs.coalesce(2), "few-splits")
+    assert files > 5 and len(few) >= len(expected)
+    assert written(docs.repartition(7), "many-splits") == (few, files)
+
+
+def test_vocabularies_with_other_word_rules_are_refused(scratch, tokenizers):
+    with open(f"{tokenizers}/byte_bpe_50k.json", encoding="utf-8") as file:
+        content = json.load(file)
+    os.makedirs(scratch, exist_ok=True)
+    for name, change in (("a", {"normalizer": {"type": "NFC"}}), ("b", {"pre_tokenizer": {"type": "Whitespace"}})):
+        with open(f"{scratch}/{name}.json", "w", encoding="utf-8") as file:
+            json.dump(content | change, file)
+        with pytest.raises(ValueError, match="byte-level"):
+            load_encoding(f"{scratch}/{name}.json")
+
+
 def test_packed_pieces_fill_sequences_without_gaps(spark, tokenizers, odd_docs, no_docs):
     tokenizer = Tokenizer.from_file(f"{tokenizers}/byte_bpe_50k.json")
     docs = odd_docs.unionByName(odd_docs.selectExpr("doc_id + 100 doc_id", "concat(text, ' <|endoftext|>') text", "id", "`row`", "content"))
