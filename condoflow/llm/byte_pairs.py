@@ -8,8 +8,8 @@ from functools import cache
 import numpy as np
 import tiktoken
 
-#: How byte-level vocabularies split a text into words before merging.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: How byte-level vocabularies split a text into words before merging, in a form that never backtracks into a word.
+PATTERN = r"'(?:[sdmt]|ll|ve|re)| ?\p{L}++| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s++$|\s+(?!\S)|\s"
 
 
 @cache

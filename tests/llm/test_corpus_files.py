@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from condoflow.llm import decontamination, training_order
-from condoflow.llm.byte_pairs import load_encoding
+from condoflow.llm.byte_pairs import encode, load_encoding
 from condoflow.llm.packing import END_ID, pack_documents, plan_sequences
 from condoflow.llm.toxicity import learn_toxicity, toxicity_scores, without_toxic
 from condoflow.llm.training_order import permute, read_training_order, write_training_order
@@ -84,6 +84,16 @@ def test_slots_are_the_permuted_numbers_however_the_input_is_split(spark, scratc
     assert written(docs.repartition(7), "many-splits") == (few, files)
 
 
+def test_ids_equal_those_of_the_tokenizers_library(tokenizers):
+    path = f"{tokenizers}/byte_bpe_50k.json"
+    encoding, tokenizer = load_encoding(path), Tokenizer.from_file(path)
+    random.seed(4)
+    parts = [" ", "  ", "\n", "\r\n", "\t", "\u00a0", "\u3000", "'s", "'LL", "'ve", "don't", "Ünï", "日本", "12", "½", "--", "é", "🙂", "a"]
+    for _ in range(3000):
+        text = "".join(random.choices(parts, k=random.randrange(12)))
+        assert encode(encoding, text).tolist() == tokenizer.encode(text, add_special_tokens=False).ids
+
+
 def test_vocabularies_with_other_word_rules_are_refused(scratch, tokenizers):
     with open(f"{tokenizers}/byte_bpe_50k.json", encoding="utf-8") as file:
         content = json.load(file)
