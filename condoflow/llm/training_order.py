@@ -27,6 +27,8 @@ END_ID = 50256
 #: Size of a shard, and of the texts that are put in order together.
 SHARD_BYTES = 64 << 20
 ROUNDS = 4
+#: How hard texts and ids are compressed on their way between tasks.
+PACKING_LEVEL = 3
 #: Ids take two bytes each, and a record ends in this character.
 RECORD_END = "\n"
 
@@ -72,7 +74,7 @@ def write_training_order(
     total, width = int(firsts[-1]), max(1, SHARD_BYTES // (2 * size + 1))
 
     def shorten(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=PACKING_LEVEL)
         for batch in batches:
             packed = pa.array([packer.compress((text.as_py() or "").encode()) for text in batch.column(3)], pa.binary())
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], packed], ["group", "place", "tie", "text"])
@@ -99,7 +101,7 @@ def write_training_order(
             raise ValueError("the documents changed while they were written")
 
     def place(sequences: np.ndarray, number: int) -> pa.RecordBatch:
-        packer = zstandard.ZstdCompressor(level=1)
+        packer = zstandard.ZstdCompressor(level=PACKING_LEVEL)
         slots = permute(np.arange(number, number + len(sequences)), total, key)
         ids = pa.array([packer.compress(x.tobytes()) for x in sequences], pa.binary())
         return pa.RecordBatch.from_arrays([pa.array((slots // width).astype(np.int32)), pa.array(slots), ids], ["shard", "slot", "ids"])
