@@ -5,17 +5,16 @@ later ``recebido_em``).  A total must follow the *current* version of each
 transaction, so a correction has to take back what the earlier version
 added.  The work is split:
 
-1. A streaming aggregation by ``transacao_id`` keeps the versions of each
-   transaction in the state store, each with the time of the micro-batch that
-   brought it (a small entry per delivery).  For the keys of a batch it tells the current version before and
+1. Each micro-batch stores its versions and reads the earlier ones of its transactions
+   (``VersionLog``).  For each transaction this tells the current version before and
    after the batch.  Where they differ, the old one is emitted with sign -1 and
-   the new one with sign +1.  Late rows are never dropped: there is no watermark,
-   because a correction may come any number of days later.
-2. ``foreachBatch`` joins the deltas to the static dimension tables, sums
+   the new one with sign +1.  Late rows are never dropped, because a correction may
+   come any number of days later.
+2. The sink joins the deltas to the static dimension tables, sums
    ``sign * amount`` and ``sign`` per report group, and folds them into the
    previous totals snapshot.  The totals table has one row per group (a few
    thousand condominiums, or days x types), so each batch reads and writes a
-   table bounded by the group count, never the transaction history.  Each
+   totals table bounded by the group count.  Each
    batch writes its own snapshot, so a replayed batch overwrites the same
    snapshot and cannot count twice.
 """
@@ -29,29 +28,32 @@ from pyspark.sql import functions as F
 
 from condoflow.model import TOTAL
 from condoflow.operators.current import one_row_per_key
-
-#: What a version is made of; the greatest is the current one, so its arrival comes first.
-VERSION = ("recebido_em", "imovel_id", "data_transacao", "valor_transacao")
-
-
-def transaction_deltas(stream: DataFrame) -> DataFrame:
-    """Signed deltas of the current version of each transaction in ``stream`` (output mode ``update``)."""
-    # Spark gives a micro-batch one time, keeps it in the checkpoint and uses it again in a replay.
-    seen = F.struct(F.struct(*VERSION).alias("version"), F.current_timestamp().alias("batch"))
-    keys = stream.select("transacao_id", seen.alias("seen")).groupBy("transacao_id")
-    versions = keys.agg(F.collect_set("seen").alias("seen")).withColumn("now", F.current_timestamp())
-    earlier = F.filter("seen", lambda x: x.batch != F.col("now"))
-    changes = versions.select(
-        "transacao_id",
-        F.array_max(F.transform(earlier, lambda x: x.version)).alias("old"),
-        F.array_max(F.transform("seen", lambda x: x.version)).alias("new"),
-    ).where(~F.col("old").eqNullSafe(F.col("new")))
+from condoflow.streaming.versions import VersionLog
+
+VERSION = ("imovel_id", "data_transacao", "valor_transacao")
+
+
+def transaction_deltas(versions: DataFrame) -> DataFrame:
+    """Signed deltas of the current version of each transaction, before and after the ``novo`` rows."""
+    # A row without a time counts as the oldest.  Rows with equal times are copies.
+    time = F.coalesce("recebido_em", F.lit("0001-01-01").cast("timestamp_ntz"))
+    before = F.when(~F.col("novo"), time)
+    # Few versions share a key: the rows are smaller than what a first aggregation would send on.
+    keys = versions.repartition("transacao_id").groupBy("transacao_id")
+    found = keys.agg(
+        F.max(before).alias("before"),
+        F.max(time).alias("after"),
+        *[F.max_by(c, before).alias(f"old_{c}") for c in VERSION],
+        *[F.max_by(c, time).alias(f"new_{c}") for c in VERSION],
+    )
+    changes = found.where(~F.col("before").eqNullSafe(F.col("after")))
     signed = F.array(
-        F.struct(F.lit(-1).alias("sinal"), F.col("old").alias("version")),
-        F.struct(F.lit(1).alias("sinal"), F.col("new").alias("version")),
+        *[
+            F.struct(F.lit(sign).alias("sinal"), F.col(there).isNotNull().alias("_there"), *[F.col(f"{name}_{c}").alias(c) for c in VERSION])
+            for sign, name, there in ((-1, "old", "before"), (1, "new", "after"))
+        ]
     )
-    deltas = changes.select("transacao_id", F.inline(signed)).where(F.col("version").isNotNull())
-    return deltas.select("transacao_id", "sinal", *[f"version.{c}" for c in VERSION[1:]])
+    return changes.select("transacao_id", F.inline(signed)).where("_there").drop("_there")
 
 
 # ---------------------------------------------------------------- group definitions
@@ -88,9 +90,9 @@ def daily_type_deltas(deltas: DataFrame, imoveis: DataFrame) -> DataFrame:
 
 
 class TotalsSink:
-    """``foreachBatch`` sink folding per-batch deltas into totals snapshots.
+    """``foreachBatch`` sink folding the changes of each micro-batch into totals snapshots.
 
-    Snapshots live under ``root/batch=<id>``; the current totals are the
+    Versions are kept under ``root/_versions``, snapshots under ``root/batch=<id>``; the current totals are the
     snapshot of the highest batch id.  Group columns are null-safe keys.
     """
 
@@ -101,6 +103,7 @@ class TotalsSink:
         self.root = root.rstrip("/")
         self.keys = keys
         self.to_groups = to_groups
+        self.log = VersionLog(spark, f"{self.root}/_versions", *VERSION, "recebido_em")
         self.done: list[int] = []
 
     def _snapshot(self, batch_id: int) -> str:
@@ -125,8 +128,8 @@ class TotalsSink:
                 out.append(int(name.split("=", 1)[1]))
         return out
 
-    def __call__(self, deltas: DataFrame, batch_id: int) -> None:
-        groups = self.to_groups(deltas)
+    def __call__(self, batch: DataFrame, batch_id: int) -> None:
+        groups = self.to_groups(transaction_deltas(self.log.add(batch, batch_id)))
         prev = self._previous(batch_id)
         merged = groups if prev is None else prev.unionByName(groups)
         total = merged.groupBy(*self.keys).agg(F.sum("_s").alias("_s"), F.sum("_n").alias("_n"))
@@ -144,9 +147,8 @@ class TotalsSink:
 
 
 def start_running_totals(stream: DataFrame, sink: TotalsSink, checkpoint: str, available_now: bool = True):
-    """Start the deltas stream into ``sink`` with a durable checkpoint."""
-    writer = transaction_deltas(stream).writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
-    writer = writer.outputMode("update")
+    """Start the transaction stream into ``sink`` with a durable checkpoint."""
+    writer = stream.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

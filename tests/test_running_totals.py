@@ -46,3 +46,17 @@ def test_stream_totals_equal_batch_totals(spark, scratch):
     assert q.exception() is None
     assert sink.done == [0, 1, 2, 2]
     assert sorted(map(tuple, sink.current().collect())) == expected
+
+
+def test_daily_totals_keep_no_entry_per_transaction_in_memory(spark, scratch):
+    # Made-up deliveries: the second one moves transaction 1 to another day.
+    im = spark.createDataFrame([(10, "Casa", 1, m("1"))], IM_SCHEMA)
+    for day, amount, arrival in (("2024-01-01", "5.00", "2024-01-01 00:00:00"), ("2024-01-02", "7.00", "2024-02-01 00:00:00")):
+        row = (1, 10, 5, d(day), m(amount), "a", ts(arrival))
+        spark.createDataFrame([row], TX_SCHEMA).coalesce(1).write.mode("append").parquet(f"{scratch}/landing")
+    stream = spark.readStream.schema(TX_SCHEMA).option("maxFilesPerTrigger", 1).parquet(f"{scratch}/landing")
+    sink = rt.TotalsSink(spark, f"{scratch}/totals", ["data_transacao", "tipo"], lambda deltas: rt.daily_type_deltas(deltas, im))
+    q = rt.start_running_totals(stream, sink, f"{scratch}/ck")
+    q.awaitTermination()
+    assert list(map(tuple, sink.current().collect())) == [(d("2024-01-02"), "Casa", m("7.00"))]
+    assert not q.lastProgress["stateOperators"]
