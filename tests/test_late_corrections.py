@@ -46,3 +46,4 @@ def test_late_versions_add_change_and_take_back_findings(spark, scratch):
         os.remove(f"{scratch}/checkpoint/commits/{name}")
     found = audit_late_corrections(stream, f"{scratch}/found", f"{scratch}/checkpoint")
     assert sorted(tuple(r) for r in found.collect()) == expected
+    assert not os.path.exists(f"{scratch}/checkpoint/state")  # no entry per transaction in memory
