@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from itertools import combinations
+from functools import reduce
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,33 +45,53 @@ def condominium_statements(transacoes: DataFrame, imoveis: DataFrame, condominio
     )
 
 
-def _at_every_level(df: DataFrame) -> DataFrame:
-    """``df`` once for each subset of the dimensions, the others null; ``nivel`` names the subset."""
-    levels = [own for size in range(len(DIMENSIONS) + 1) for own in combinations(DIMENSIONS, size)]
+#: The levels in three chains.  In a chain each level adds dimensions to the one before.
+CHAINS = (("", "condominio_id", "condominio_id,tipo", "mes,condominio_id,tipo"), ("tipo", "mes,tipo"), ("mes", "mes,condominio_id"))
 
-    def at(level: tuple[str, ...]):
-        kept = [(F.col(c) if c in level else F.lit(None).cast(df.schema[c].dataType)).alias(c) for c in DIMENSIONS]
-        return F.struct(F.lit(",".join(level)).alias("nivel"), *kept)
 
-    others = [c for c in df.columns if c not in DIMENSIONS]
-    return df.select(F.inline(F.array(*map(at, levels))), *others)
+def _marked(pairs: DataFrame, key: str, name: str) -> DataFrame:
+    """Per month, condominium and type, how many rows are a ``key``'s first in its group, for each level.
+
+    Added up over a group of that level, they give its number of distinct keys.  One sorted
+    pass serves a chain of levels: a row is the first where it differs from the row before.
+    """
+    # Dealt out here, the rows are shuffled once for all chains.
+    rows = pairs.where(F.col(key).isNotNull()).select(*DIMENSIONS, key).distinct().repartition(key)
+    parts = []
+    for chain in CHAINS:
+        order = list(dict.fromkeys(c for level in chain for c in level.split(",") if c))
+        before = F.lag(F.struct(*order)).over(Window.partitionBy(key).orderBy(*order))
+        seen = rows.select(*DIMENSIONS, before.alias("_before"))
+        firsts = []
+        for level in chain:
+            same = [F.col(f"_before.{c}").eqNullSafe(F.col(c)) for c in level.split(",") if c]
+            first = F.col("_before").isNull() | ~reduce(lambda a, b: a & b, same, F.lit(True))
+            firsts.append(F.count_if(first).alias(f"{name}:{level}"))
+        parts.append(seen.groupBy(*DIMENSIONS).agg(*firsts))
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
 
 
 def dashboard_totals(transacoes: DataFrame, imoveis: DataFrame) -> DataFrame:
     """Transactions, their total, properties and residents by month, condominium and type, at every level.
 
-    Rows are summed up before they are repeated for the eight levels.  Properties and
-    residents cannot be added up over months, so their distinct keys are counted anew at
-    each level.
+    Rows are summed up by all three dimensions before they are repeated for the eight levels.
+    Properties and residents cannot be added up over months, so each level counts the first
+    row of each key in its groups.
     """
     rows = join_transaction_property(transacoes, imoveis).where(F.col("valor_transacao").isNotNull())
-    month = F.trunc("data_transacao", "month").alias("mes")
-    pairs = rows.groupBy(month, "condominio_id", "tipo", "imovel_id", "morador_id")
-    pairs = settle(pairs.agg(F.count("*").alias("transacoes"), F.sum("valor_transacao").alias("vl")), "monthly-pairs")
-    sums = pairs.groupBy(*DIMENSIONS).agg(F.sum("transacoes").alias("transacoes"), F.sum("vl").alias("vl"))
-    keys = F.array(F.struct(F.lit(1).alias("imovel"), F.col("imovel_id").alias("id")), F.struct(F.lit(0).alias("imovel"), F.col("morador_id").alias("id")))
-    distinct = _at_every_level(pairs.select(*DIMENSIONS, F.inline(keys)).where("id IS NOT NULL").distinct()).distinct()
-    counted = distinct.select("nivel", *DIMENSIONS, F.col("imovel").alias("imoveis"), (1 - F.col("imovel")).alias("moradores"))
-    found = _at_every_level(sums).unionByName(counted, allowMissingColumns=True).groupBy("nivel", *DIMENSIONS)
+    rows = rows.withColumn("mes", F.trunc("data_transacao", "month"))
+    rows = settle(rows.select(*DIMENSIONS, "imovel_id", "morador_id", "valor_transacao"), "monthly-rows")
+    sums = rows.groupBy(*DIMENSIONS).agg(F.count("*").alias("transacoes"), F.sum("valor_transacao").cast(TOTAL).alias("vl"))
+    parts = [sums, _marked(rows, "imovel_id", "imoveis"), _marked(rows, "morador_id", "moradores")]
+    cells = reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+    figures = [c for c in cells.columns if c not in DIMENSIONS]
+    cells = settle(cells.groupBy(*DIMENSIONS).agg(*[F.sum(f"`{c}`").alias(c) for c in figures]), "monthly-cells")
+
+    def at(level: str):
+        kept = [(F.col(c) if c in level.split(",") else F.lit(None).cast(cells.schema[c].dataType)).alias(c) for c in DIMENSIONS]
+        return F.struct(F.lit(level).alias("nivel"), *kept, *[F.col(f"`{name}:{level}`").alias(name) for name in ("imoveis", "moradores")])
+
+    levels = [at(level) for chain in CHAINS for level in chain]
+    found = cells.select("transacoes", "vl", F.inline(F.array(*levels))).groupBy("nivel", *DIMENSIONS)
     whole = [F.coalesce(F.sum(c), F.lit(0)).cast("bigint").alias(c) for c in ("imoveis", "moradores")]
     return found.agg(F.sum("transacoes").alias("transacoes"), F.sum("vl").cast(TOTAL).alias("vl_transacoes"), *whole)
