@@ -3,6 +3,7 @@
 import pytest
 
 from condoflow.operators import statements
+from condoflow.plans import publish
 from helpers import CO_SCHEMA, IM_SCHEMA, MO_SCHEMA, TX_SCHEMA, d, m, ts
 
 
@@ -36,3 +37,7 @@ def test_dashboard_repeats_sums_for_its_levels_not_rows(tables):
     assert found["condominio_id", None, 1, None] == (3, m("4.00"), 1, 1)
     assert found["tipo", None, None, "Casa"] == (4, m("11.00"), 2, 1)
     assert _plan(statements.dashboard_totals(tables["transacoes"], tables["imoveis"])).count("Exchange") == 1
+
+
+def test_reports_find_current_transactions_once(tables):
+    assert all("recebido_em" not in _plan(report) for report in publish.compute_reports(tables).values())
