@@ -19,29 +19,36 @@ def condominium_statements(transacoes: DataFrame, imoveis: DataFrame, condominio
     """Each condominium's transactions by date, with their place (``posicao``) and the balance (``saldo``).
 
     Transactions without a date come last, equal dates by key; those without an amount are
-    left out.  A condominium may hold a large part of all transactions.  So the rows are
-    sorted over many partitions and summed up in each; every partition then adds what the
-    condominium has in the partitions before it, one row for each of them.
+    left out.  A condominium may hold a large part of all transactions.  So only the sums of
+    its days are added up in one place.  Each day then starts from a row with what came
+    before it.  The result is dealt out and sorted by condominium and date.
     """
     rows = join_transaction_condominium(transacoes, imoveis, condominios).where(F.col("valor_transacao").isNotNull())
-    ordered = rows.orderBy("condominio_id", F.col("data_transacao").asc_nulls_last(), "transacao_id")
-    ordered = settle(ordered.withColumn("_place", F.monotonically_increasing_id()), "statement-order")
-    ordered = ordered.withColumn("_part", F.shiftright("_place", 33))
-    part = ["condominio_id", "_part"]
-    earlier = Window.partitionBy("condominio_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    sums = ordered.groupBy(*part).agg(F.count("*").alias("_n"), F.sum("valor_transacao").alias("_total"))
-    sums = sums.select(*part, *[F.coalesce(F.sum(c).over(earlier), F.lit(0)).alias(c) for c in ("_n", "_total")])
-    so_far = Window.partitionBy(*part).orderBy("_place").rowsBetween(Window.unboundedPreceding, 0)
-    own = ordered.withColumn("_own_n", F.count("*").over(so_far)).withColumn("_own_total", F.sum("valor_transacao").over(so_far))
-    return own.join(sums, part).select(
+    rows = settle(rows, "statement-rows")
+    day = ["condominio_id", "data_transacao"]
+    earlier = Window.partitionBy("condominio_id").orderBy(F.col("data_transacao").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    days = rows.groupBy(*day, "nome").agg(F.count("*").alias("_n"), F.sum("valor_transacao").cast(TOTAL).alias("_vl"))
+    sums = [F.coalesce(F.sum(c).over(earlier), F.lit(0)).cast(kind).alias(c) for c, kind in (("_n", "bigint"), ("_vl", TOTAL))]
+    both = rows.drop("nome").unionByName(days.select(*day, "nome", *sums), allowMissingColumns=True)
+    both = both.repartitionByRange("condominio_id", F.col("data_transacao").asc_nulls_last())
+    # The row with the name and the earlier balance has no ``transacao_id`` and so comes first.
+    so_far = Window.partitionBy(*day).orderBy(F.col("transacao_id").asc_nulls_first()).rowsBetween(Window.unboundedPreceding, 0)
+    placed = both.withColumns(
+        {
+            "nome": F.first("nome").over(so_far),
+            "posicao": F.sum(F.coalesce("_n", F.lit(1))).over(so_far),
+            "saldo": F.sum(F.coalesce("_vl", "valor_transacao")).over(so_far).cast(TOTAL),
+        }
+    )
+    return placed.where(F.col("transacao_id").isNotNull()).select(
         "condominio_id",
         "nome",
-        (F.col("_n") + F.col("_own_n")).cast("bigint").alias("posicao"),
+        "posicao",
         "transacao_id",
         "imovel_id",
         "data_transacao",
         "valor_transacao",
-        (F.col("_total") + F.col("_own_total")).cast(TOTAL).alias("saldo"),
+        "saldo",
     )
 
 

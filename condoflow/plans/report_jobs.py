@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from condoflow.operators import current, joins, ordering, overviews, reports, statements
-from condoflow.session import new_run_dir
+from condoflow.session import COMPRESSION, new_run_dir
 from condoflow.sources.extracts import read_extract
 
 
@@ -115,7 +115,7 @@ def monthly_totals_as_known(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def _stored(df: DataFrame, out_dir: str | None, label: str) -> DataFrame:
     out_dir = out_dir or new_run_dir(df.sparkSession, label)
-    df.write.mode("overwrite").parquet(out_dir)
+    df.write.mode("overwrite").option("compression", COMPRESSION).parquet(out_dir)
     return df.sparkSession.read.parquet(out_dir)
 
 
@@ -123,8 +123,7 @@ def condominium_statements(spark: SparkSession, base_dir: str, out_dir: str | No
     """Statements of account, stored in order so that reading one condominium's skips the other files."""
     names = ("transacoes", "imoveis", "condominios")
     found = statements.condominium_statements(*[_t(spark, base_dir, name) for name in names])
-    place = ("condominio_id", "posicao")
-    return _stored(found.repartitionByRange(*place).sortWithinPartitions(*place), out_dir, "statements")
+    return _stored(found, out_dir, "statements")
 
 
 def publish_dashboard_totals(spark: SparkSession, base_dir: str, out_dir: str | None = None) -> DataFrame:

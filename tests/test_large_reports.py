@@ -41,3 +41,10 @@ def test_dashboard_repeats_sums_for_its_levels_not_rows(tables):
 
 def test_reports_find_current_transactions_once(tables):
     assert all("recebido_em" not in _plan(report) for report in publish.compute_reports(tables).values())
+
+
+def test_statements_deal_out_their_rows_once(tables):
+    found = statements.condominium_statements(*[tables[name] for name in ("transacoes", "imoveis", "condominios")])
+    assert _plan(found).count("Exchange") == 3  # the rows, and twice the sums of days
+    got = sorted((r.condominio_id, r.posicao, r.nome, r.transacao_id, r.saldo) for r in found.collect())
+    assert got == [(1, 1, "Sol", 1, m("5.00")), (1, 2, "Sol", 3, m("3.00")), (1, 3, "Sol", 4, m("4.00")), (2, 1, "Lua", 2, m("7.00"))]
