@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from condoflow.session import work_root
+from condoflow.session import COMPRESSION, work_root
 from condoflow.model import ENTITIES, Entity, dependants, entity
 
 LOAD_ID = "_load_id"
@@ -220,7 +220,9 @@ class Warehouse:
 
     def write_load(self, name: str, df: DataFrame, load_id: str) -> None:
         """Store ``df`` as load ``load_id`` of ``name``, replacing an earlier run of that load."""
-        self._conform(name, df, load_id).drop(LOAD_ID).write.mode("overwrite").parquet(self.load_path(name, load_id))
+        self._conform(name, df, load_id).drop(LOAD_ID).write.mode("overwrite").option(
+            "compression", COMPRESSION
+        ).parquet(self.load_path(name, load_id))
 
     def rewrite_loads(self, name: str, df: DataFrame, emptied: list[str]) -> None:
         """Replace the loads that ``df`` has rows of, by its ``_load_id``, and empty ``emptied``.
@@ -244,6 +246,7 @@ class Warehouse:
         (
             self._conform(name, df, load_id or f"replace-{uuid.uuid4().hex}")
             .write.mode("overwrite")
+            .option("compression", COMPRESSION)
             .option("partitionOverwriteMode", "static")
             .partitionBy(LOAD_ID)
             .parquet(self.path(name))

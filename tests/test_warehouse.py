@@ -90,3 +90,8 @@ def test_a_change_rewrites_only_the_loads_it_touches(spark, wh):
     assert after["c"] == before["c"] and after["a"] != before["a"] and "b" not in after
     kept = sorted((r.imovel_id, r.tipo) for r in wh.table("imoveis").collect())
     assert kept == [(10, "Casa"), (20, "Duplex"), (30, "Duplex"), (40, "Flat"), (60, "Loft")]
+
+
+def test_loads_are_stored_with_zstd(wh):
+    files = wh.read("transacoes").inputFiles()
+    assert files and all(name.endswith(".zstd.parquet") for name in files)
