@@ -12,7 +12,7 @@ from condoflow.functions.lineage import decoded_file_name
 from condoflow.model import TRANSACOES, Entity
 from condoflow.operators.conform import conform_records
 from condoflow.sources import inbox
-from condoflow.sources.folders import folder_files
+from condoflow.sources.folders import folder_files, listing_session
 
 
 def csv_scan_inferred(spark: SparkSession, path: str) -> DataFrame:
@@ -67,7 +67,8 @@ def lines_per_file(spark: SparkSession, folder: str) -> DataFrame:
 def csv_file_stream(spark: SparkSession, folder: str, glob: str, max_files_per_trigger: int) -> DataFrame:
     """New files of ``folder`` whose names match ``glob``, one row per file."""
     return (
-        spark.readStream.format("text")
+        listing_session(spark)
+        .readStream.format("text")
         .option("wholetext", True)
         .option("pathGlobFilter", glob)
         .option("maxFilesPerTrigger", max_files_per_trigger)

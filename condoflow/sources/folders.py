@@ -29,3 +29,16 @@ def folder_files(spark: SparkSession, folder: str) -> DataFrame:
             rows.append((name, status.getModificationTime(), status.getLen()))
     files = spark.createDataFrame(rows, "arquivo string, ms long, tamanho long")
     return files.select("arquivo", F.timestamp_millis("ms").cast("timestamp_ntz").alias("chegada"), "tamanho")
+
+
+def listing_session(spark: SparkSession) -> SparkSession:
+    """A session for streams from folders, with the settings of ``spark``, which lists files in few tasks.
+
+    For every micro-batch Spark looks up its files again, by default with a task for each.
+    """
+    own = spark.newSession()
+    for name, value in spark.conf.getAll.items():
+        if own.conf.isModifiable(name):
+            own.conf.set(name, value)
+    own.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", str(spark.sparkContext.defaultParallelism))
+    return own

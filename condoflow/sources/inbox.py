@@ -21,6 +21,7 @@ from pyspark.sql import types as T
 from condoflow.functions.fields import blank_to_null
 from condoflow.functions.lineage import decoded_file_name
 from condoflow.model import TABLE_ORDER
+from condoflow.sources.folders import listing_session
 
 INBOX_SCHEMA = T.StructType(
     [
@@ -57,7 +58,8 @@ def inbox_folder_stream(
     the file source itself (``cleanSource=archive``), so the inbox only holds
     what is still to be read; the load audit stays the record of each file.
     """
-    reader = spark.readStream.format("text").option("lineSep", "\n").option("maxFilesPerTrigger", max_files_per_trigger)
+    reader = listing_session(spark).readStream.format("text").option("lineSep", "\n")
+    reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     if archive_dir:
         reader = reader.option("cleanSource", "archive").option("sourceArchiveDir", archive_dir)
     return scanned_lines(reader.load(folder))

@@ -49,3 +49,16 @@ def test_positional_stream_source(spark, scratch):
         ("transacoes_1.csv", 1, 2, datetime.date(2024, 1, 1), Decimal("3.01")),
         ("transacoes_1.csv", 4, None, None, None),
     ]
+
+
+def test_a_stream_lists_its_files_in_few_tasks(spark, scratch):
+    folder = scratch + "/many"
+    for i in range(60):
+        _write(folder, f"transacoes_{i}.csv", "imovel_id,morador_id,data_transacao,valor_transacao\n1,2,2024-01-01,3\n")
+    stream = csv_files.transaction_stream(spark, folder, 60)
+    q = stream.writeStream.format("parquet").option("path", scratch + "/out").option("checkpointLocation", scratch + "/ck").trigger(availableNow=True).start()
+    q.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup(str(q.runId)) for s in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(s).numTasks for s in stages) < 60
+    assert spark.read.parquet(scratch + "/out").count() == 60
