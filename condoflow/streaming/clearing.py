@@ -88,8 +88,11 @@ class ClearingInboxLoader(FolderInboxLoader):
         """Move every settled file that still lies in the inbox as it was when it was read."""
         settled = read_aux(self.wh, AUDIT, AUDIT_SCHEMA).where(F.col("status") != "ignored")
         there = folder_files(self.wh.spark, self.inbox).join(settled, ["arquivo", "chegada"])
+        # Looking up the file system and its classes takes ten times as long as a move, so it is done once.
+        inbox, fs = hadoop_path(self.wh.spark, self.inbox)
+        folders = {status: hadoop_path(self.wh.spark, folder)[0] for status, folder in self.folders.items()}
+        new_path = self.wh.spark.sparkContext._jvm.org.apache.hadoop.fs.Path
         for row in there.select("arquivo", "status").toLocalIterator():
-            source, fs = hadoop_path(self.wh.spark, self.inbox, row["arquivo"])
-            target, _ = hadoop_path(self.wh.spark, self.folders[row["status"]], row["arquivo"])
+            source, target = new_path(inbox, row["arquivo"]), new_path(folders[row["status"]], row["arquivo"])
             if fs.exists(target) or not fs.rename(source, target):
                 raise FileExistsError(f"cannot move {source} to {target}")

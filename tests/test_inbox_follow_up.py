@@ -3,6 +3,7 @@
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from condoflow.model import TABLE_ORDER
 from condoflow.plans import publish
@@ -10,10 +11,10 @@ from condoflow.plans.pipeline import load_inbox_and_publish
 from condoflow.plans.quarantine_retry import lines_to_correct, retry_quarantined
 from condoflow.plans.warehouse import Warehouse
 from condoflow.sources.inbox import inbox_folder_stream, inbox_table_stream
-from condoflow.streaming import inbox_reports
-from condoflow.sources.folders import folder_files
+from condoflow.streaming import clearing, inbox_reports
+from condoflow.sources.folders import folder_files, hadoop_path
 from condoflow.streaming.clearing import ClearingInboxLoader, FolderInboxLoader
-from condoflow.streaming.inbox_loader import InboxLoader, audit_table
+from condoflow.streaming.inbox_loader import AUDIT, InboxLoader, audit_table, write_aux
 from condoflow.streaming.runner import drain
 from helpers import CO_SCHEMA, INBOX_SCHEMA, m, ts
 
@@ -156,3 +157,20 @@ def test_reports_follow_the_inbox(spark, warehouse, scratch):
             ("TipoImovelTransacoes", None, None, "Casa", m("10.00")),
             ("TransacoesCondominio", 5, "Solar", None, m("10.00")),
         ]
+
+
+def test_clearing_looks_up_the_file_system_once_for_all_files(spark, warehouse, scratch, monkeypatch):
+    folders = [f"{scratch}/{name}" for name in ("inbox", "output", "error")]
+    os.makedirs(folders[0])
+    for i in range(20):
+        with open(f"{folders[0]}/imoveis ç{i}.csv", "w") as file:
+            file.write("tipo\n")
+    loader = ClearingInboxLoader(warehouse, *folders)
+    status = F.when(F.col("arquivo").contains("1"), "loaded").otherwise("quarantined").alias("status")
+    settled = folder_files(spark, folders[0]).select("arquivo", "chegada", F.lit("imoveis").alias("tabela"), status)
+    write_aux(warehouse, AUDIT, settled, "earlier")
+    calls = []
+    monkeypatch.setattr(clearing, "hadoop_path", lambda *parts: calls.append(parts) or hadoop_path(*parts))
+    loader.finish()
+    assert [len(os.listdir(folder)) for folder in folders] == [0, 11, 9]
+    assert len(calls) < 20
