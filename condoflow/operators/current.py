@@ -31,15 +31,18 @@ def _latest(df: DataFrame, key: str, order_col: str) -> Column:
 
 
 def latest_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order_col``."""
+    """One row per ``key``: the row with the greatest ``order_col``.
+
+    Few rows share a key, so a first aggregation before the shuffle would cost a sort and save nothing.
+    """
     others = [c for c in df.columns if c != key]
     if all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in others):
         # A row without a time counts as the oldest.  Rows with equal times are copies.
         time = F.coalesce(F.col(order_col), F.lit("0001-01-01").cast(df.schema[order_col].dataType))
-        # Few rows share a key: they are smaller than what a first aggregation would send on.
         return df.repartition(key).groupBy(key).agg(*[F.max_by(c, time).alias(c) for c in others])
     return (
-        df.groupBy(key)
+        df.repartition(key)
+        .groupBy(key)
         .agg(_latest(df, key, order_col).alias("_v"))
         .select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
     )

@@ -54,3 +54,10 @@ def test_hot_property_is_split_over_tasks(spark):
     finally:
         for key, value in before.items():
             spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def test_current_transactions_are_sorted_once(spark, data_dir):
+    from condoflow.operators.current import current_transactions
+
+    plan = _plan(current_transactions(spark.read.parquet(f"{data_dir}/sf0.001/transacoes.parquet")))
+    assert plan.count(" Sort [") == 1
