@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime
+import os
 from decimal import Decimal
 
 import duckdb
@@ -47,7 +48,8 @@ def extract_tables(spark: SparkSession, base: str) -> dict[str, DataFrame]:
 
 def duck(base: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for t in ["condominios", "imoveis", "moradores", "transacoes", "arquivos_csv"]:
+    texts = [t for t in ("documents", "labels") if os.path.exists(f"{base}/{t}.parquet")]
+    for t in ["condominios", "imoveis", "moradores", "transacoes", "arquivos_csv", *texts]:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM '{base}/{t}.parquet'")
     return con
 
