@@ -23,7 +23,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from condoflow.model import TOTAL
@@ -33,27 +33,18 @@ from condoflow.streaming.versions import VersionLog
 VERSION = ("imovel_id", "data_transacao", "valor_transacao")
 
 
-def transaction_deltas(versions: DataFrame) -> DataFrame:
+def transaction_deltas(rows: DataFrame) -> DataFrame:
     """Signed deltas of the current version of each transaction, before and after the ``novo`` rows."""
-    # A row without a time counts as the oldest.  Rows with equal times are copies.
-    time = F.coalesce("recebido_em", F.lit("0001-01-01").cast("timestamp_ntz"))
-    before = F.when(~F.col("novo"), time)
-    # Few versions share a key: the rows are smaller than what a first aggregation would send on.
-    keys = versions.repartition("transacao_id").groupBy("transacao_id")
-    found = keys.agg(
-        F.max(before).alias("before"),
-        F.max(time).alias("after"),
-        *[F.max_by(c, before).alias(f"old_{c}") for c in VERSION],
-        *[F.max_by(c, time).alias(f"new_{c}") for c in VERSION],
-    )
-    changes = found.where(~F.col("before").eqNullSafe(F.col("after")))
-    signed = F.array(
-        *[
-            F.struct(F.lit(sign).alias("sinal"), F.col(there).isNotNull().alias("_there"), *[F.col(f"{name}_{c}").alias(c) for c in VERSION])
-            for sign, name, there in ((-1, "old", "before"), (1, "new", "after"))
-        ]
-    )
-    return changes.select("transacao_id", F.inline(signed)).where("_there").drop("_there")
+    # Latest first.  A row without a time counts as the oldest.  Rows with equal times are copies,
+    # and of those the earlier delivery stays current.
+    versions = Window.partitionBy("transacao_id").orderBy(F.col("recebido_em").desc_nulls_last(), "novo")
+    # Whether all later versions are new; null for the latest version.
+    ahead = F.min("novo").over(versions.rowsBetween(Window.unboundedPreceding, -1))
+    added = F.col("_ahead").isNull() & F.col("novo")
+    taken_back = F.col("_ahead") & ~F.col("novo")
+    sign = F.when(added, 1).when(taken_back, -1)
+    signed = rows.withColumn("_ahead", ahead).select("transacao_id", sign.alias("sinal"), *VERSION)
+    return signed.where(F.col("sinal").isNotNull())
 
 
 # ---------------------------------------------------------------- group definitions

@@ -28,7 +28,7 @@ class VersionLog:
         self.columns = [TRANSACOES.key, *columns]
 
     def add(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Store a micro-batch and return the versions so far of at least its transactions.
+        """Store a micro-batch and return the versions so far of its transactions.
 
         ``novo`` tells the versions of this micro-batch from earlier ones.
         """
@@ -36,7 +36,9 @@ class VersionLog:
         rows.write.mode("overwrite").parquet(f"{self.root}/lote={batch_id}")
         schema = T.StructType([*rows.schema.fields, T.StructField("lote", T.LongType())])
         log = self.spark.read.schema(schema).parquet(self.root).where(F.col("lote") <= batch_id)
-        own = log.where(F.col("lote") == batch_id).select(TRANSACOES.key)
-        if own.count() <= BROADCAST_KEYS:
-            log = log.join(F.broadcast(own), TRANSACOES.key, "left_semi")
+        if not log.where(F.col("lote") < batch_id).isEmpty():
+            # Most earlier versions belong to other transactions and go no further than this join.
+            own = log.where(F.col("lote") == batch_id).select(TRANSACOES.key)
+            own = F.broadcast(own) if own.count() <= BROADCAST_KEYS else own.hint("shuffle_hash")
+            log = log.join(own, TRANSACOES.key, "left_semi")
         return log.withColumn("novo", F.col("lote") == batch_id).drop("lote")

@@ -4,6 +4,7 @@ import os
 
 from condoflow.operators import reports
 from condoflow.streaming import running_totals as rt
+from condoflow.streaming import versions
 from helpers import CO_SCHEMA, IM_SCHEMA, TX_SCHEMA, d, m, ts
 
 
@@ -61,3 +62,30 @@ def test_daily_totals_keep_no_entry_per_transaction_in_memory(spark, scratch):
     q.awaitTermination()
     assert list(map(tuple, sink.current().collect())) == [(d("2024-01-02"), "Casa", m("7.00"))]
     assert not q.lastProgress["stateOperators"]
+
+
+def test_large_batches_leave_versions_of_other_transactions_alone(spark, scratch, monkeypatch):
+    # Made-up deliveries: the second one corrects transaction 2 only.
+    monkeypatch.setattr(versions, "BROADCAST_KEYS", 0)
+    log = versions.VersionLog(spark, scratch + "/log", *rt.VERSION, "recebido_em")
+    first = [(i, 10, 5, d("2024-01-01"), m("5.00"), "a", ts("2024-01-01 00:00:00")) for i in (1, 2, 3)]
+    second = [(2, 11, 5, d("2024-01-01"), m("7.00"), "b", ts("2024-02-01 00:00:00"))]
+    assert log.add(spark.createDataFrame(first, TX_SCHEMA), 0).count() == 3
+    found = log.add(spark.createDataFrame(second, TX_SCHEMA), 1)
+    assert sorted((r.transacao_id, r.novo) for r in found.collect()) == [(2, False), (2, True)]
+
+
+def test_deltas_follow_the_current_version(spark):
+    # Made-up versions (key, amount, arrival, new): corrected twice at once, late, a copy, without a time, first seen.
+    rows = [
+        (1, "1.00", "2024-01-01 00:00:00", False), (1, "2.00", "2024-01-02 00:00:00", False),
+        (1, "3.00", "2024-01-03 00:00:00", True), (1, "4.00", "2024-01-04 00:00:00", True),
+        (2, "1.00", "2024-01-03 00:00:00", False), (2, "2.00", "2024-01-02 00:00:00", True),
+        (3, "1.00", "2024-01-01 00:00:00", False), (3, "1.00", "2024-01-01 00:00:00", True),
+        (4, "1.00", None, False), (4, "2.00", "2024-01-01 00:00:00", True),
+        (5, "1.00", None, True), (5, "1.00", None, True),
+    ]
+    schema = "transacao_id long, imovel_id long, data_transacao date, valor_transacao decimal(15,2), recebido_em timestamp_ntz, novo boolean"
+    versions_seen = spark.createDataFrame([(k, 10, d("2024-01-01"), m(v), t and ts(t), new) for k, v, t, new in rows], schema)
+    found = sorted((r.transacao_id, r.sinal, r.valor_transacao) for r in rt.transaction_deltas(versions_seen).collect())
+    assert found == [(1, -1, m("2.00")), (1, 1, m("4.00")), (4, -1, m("1.00")), (4, 1, m("2.00")), (5, 1, m("1.00"))]
