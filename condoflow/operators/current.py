@@ -2,21 +2,17 @@
 
 Producers redeliver rows.  Entity rows that repeat a key are exact copies, so
 one row per key is kept.  Transactions can also be corrected: the version with
-the latest ``recebido_em`` is the current one.  Both reductions aggregate by key, and
-no single key can overload a task (a key has at most a handful of versions).  Where only columns of
-fixed width are asked for, Spark aggregates by hash and sorts nothing.
+the latest ``recebido_em`` is the current one.  Both reductions work by key, and
+no single key can overload a task (a key has at most a handful of versions).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from condoflow.model import TRANSACOES, Entity
 
-FIXED_WIDTH = (T.LongType, T.IntegerType, T.DecimalType, T.DateType, T.TimestampType, T.TimestampNTZType)
-
 
 def one_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """Keep one row per ``key``; repeats of a key are identical copies."""
@@ -31,21 +27,14 @@ def _latest(df: DataFrame, key: str, order_col: str) -> Column:
 
 
 def latest_versions(df: DataFrame, key: str, order_col: str) -> DataFrame:
-    """One row per ``key``: the row with the greatest ``order_col``.
+    """One row per ``key``: the row with the greatest ``order_col``; a row without one counts as the oldest.
 
-    Few rows share a key, so a first aggregation before the shuffle would cost a sort and save nothing.
+    Nearly every key has one row.  Sorted rows take a fraction of the memory of a hash table with an
+    entry for each, and a task that runs short of it spills them.
     """
-    others = [c for c in df.columns if c != key]
-    if all(isinstance(df.schema[c].dataType, FIXED_WIDTH) for c in others):
-        # A row without a time counts as the oldest.  Rows with equal times are copies.
-        time = F.coalesce(F.col(order_col), F.lit("0001-01-01").cast(df.schema[order_col].dataType))
-        return df.repartition(key).groupBy(key).agg(*[F.max_by(c, time).alias(c) for c in others])
-    return (
-        df.repartition(key)
-        .groupBy(key)
-        .agg(_latest(df, key, order_col).alias("_v"))
-        .select(key, *[F.col(f"_v.{c}").alias(c) for c in others])
-    )
+    versions = Window.partitionBy(key).orderBy(F.col(order_col).asc_nulls_first())
+    newer = F.lead(F.lit(True)).over(versions)
+    return df.withColumn("_newer", newer).where(F.col("_newer").isNull()).drop("_newer")
 
 
 def current_transactions(transacoes: DataFrame, *columns: str) -> DataFrame:

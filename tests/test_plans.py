@@ -61,3 +61,11 @@ def test_current_transactions_are_sorted_once(spark, data_dir):
 
     plan = _plan(current_transactions(spark.read.parquet(f"{data_dir}/sf0.001/transacoes.parquet")))
     assert plan.count(" Sort [") == 1
+
+
+def test_current_transactions_take_no_hash_table(spark, data_dir):
+    from condoflow.operators.current import current_transactions
+
+    rows = spark.read.parquet(f"{data_dir}/sf0.001/transacoes.parquet")
+    plan = _plan(current_transactions(rows, "imovel_id", "morador_id", "valor_transacao"))
+    assert "Aggregate" not in plan and plan.count(" Sort [") == 1
