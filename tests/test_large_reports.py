@@ -4,6 +4,7 @@ import pytest
 
 from condoflow.operators import statements
 from condoflow.plans import publish
+from condoflow.session import settle
 from helpers import CO_SCHEMA, IM_SCHEMA, MO_SCHEMA, TX_SCHEMA, d, m, ts
 
 
@@ -48,3 +49,22 @@ def test_statements_deal_out_their_rows_once(tables):
     assert _plan(found).count("Exchange") == 3  # the rows, and twice the sums of days
     got = sorted((r.condominio_id, r.posicao, r.nome, r.transacao_id, r.saldo) for r in found.collect())
     assert got == [(1, 1, "Sol", 1, m("5.00")), (1, 2, "Sol", 3, m("3.00")), (1, 3, "Sol", 4, m("4.00")), (2, 1, "Lua", 2, m("7.00"))]
+
+
+def test_more_transactions_take_more_tasks_not_larger_ones(spark, scratch, tables, monkeypatch):
+    # Made-up transactions; 10 kB stand for the size that a task should have.
+    size = {f"spark.sql.adaptive.{name}": "10k" for name in ("advisoryPartitionSizeInBytes", "coalescePartitions.minPartitionSize")}
+    columns = ["100000 - id transacao_id", "10L imovel_id", "5L morador_id", "date'2024-01-01' data_transacao"]
+    columns += ["cast(1 as decimal(15,2)) valor_transacao", "'a' arquivo", "timestamp_ntz'2024-01-01 00:00:00' recebido_em"]
+    stored = []
+    monkeypatch.setattr(publish, "settle", lambda df, label: stored.append(settle(df, label)) or stored[-1])
+    try:
+        for name, value in size.items():
+            spark.conf.set(name, value)
+        publish.publish_reports(tables | {"transacoes": spark.range(100_000).selectExpr(*columns)}, scratch)
+    finally:
+        for name in size:
+            spark.conf.unset(name)
+    assert len(stored[0].inputFiles()) > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None) is None
+    assert {r.vl_transacoes for r in publish.read_published(spark, scratch).collect()} == {m("100000.00")}
